@@ -18,6 +18,8 @@ cleaned with built-in expressions (no Python per row):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,3 +97,21 @@ def parse_feed(messages: DataFrame, value_col: str = "value",
               .when(F.col("action_time").isNull(), F.lit(BAD_TIME))
               .when(F.col("monitor_id").isNull(), F.lit(NO_MONITOR)))
     return parsed.withColumn("reject_reason", reason).drop("_ok")
+
+
+def parsed_where(parsed: DataFrame, predicate: Callable[[Column], Column]) -> DataFrame:
+    """Rows of a parsed feed for which ``predicate(row)`` holds; ``row`` is a
+    struct of the parsed columns, e.g. ``lambda r: r["reject_reason"].isNull()``.
+
+    A plain ``where`` would be pushed below the parsing projections, and
+    Catalyst would inline the split and every field expression into the
+    predicate, evaluating the parse several times per line. Emitting each row
+    through a zero-or-one element array keeps the predicate above the parse,
+    which then runs once per line.
+    """
+    row = F.struct(*[F.col(c) for c in parsed.columns])
+    return parsed.select(F.inline(F.filter(F.array(row), predicate)))
+
+
+def is_valid(row: Column) -> Column:
+    return row["reject_reason"].isNull()

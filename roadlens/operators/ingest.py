@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.functions.feed import parse_feed
+from roadlens.functions.feed import is_valid, parse_feed, parsed_where
 from roadlens.operators.common import unique_passes
 
 PARSED_COLUMNS = ["message_id", "date", "monitor_id", "camera_id", "car", "action_time",
@@ -22,7 +22,7 @@ def ingest_pass_messages(messages: DataFrame) -> DataFrame:
 
 def valid_feed_passes(messages: DataFrame, *extra: str) -> DataFrame:
     parsed = parse_feed(messages, keep=["message_id", *extra])
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    return parsed_where(parsed, is_valid).drop("reject_reason")
 
 
 def late_message_counts(messages: DataFrame, threshold: int = 60) -> DataFrame:

@@ -332,7 +332,7 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     d = _run_dir(spark, "stream_dedup_messages")
     SJ.run_to_end(SJ.start_dedup(_feed(spark, base), f"{d}/messages", f"{d}/checkpoint",
                                  available_now=True))
-    return spark.read.parquet(f"{d}/messages")
+    return SJ.deduplicated(spark, f"{d}/messages")
 
 
 def stream_land_passes(spark: SparkSession, base: str) -> DataFrame:

@@ -4,20 +4,19 @@ Windowed totals are written per micro-batch as partial aggregates keyed by
 ``batch_id`` (a replayed batch overwrites its own partition), and the final
 answer sums the partials. Every message therefore counts however late it
 arrives, and no window state has to be kept open for late data.
-Per-message outputs (landing, alerts, de-duplication) use the file sink,
-whose commit log makes each row land exactly once across restarts.
+Landing and alerts use the file sink, whose commit log makes each row land
+exactly once across restarts; retry removal checks each micro-batch against a
+log of earlier deliveries.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadlens.functions.feed import parse_feed
+from roadlens.functions.feed import is_valid, parse_feed, parsed_where
 from roadlens.operators.ingest import PARSED_COLUMNS
+from roadlens.sources.sinks import path_exists
 
 SPEED_LIMIT = 120
 
@@ -41,7 +40,7 @@ def run_to_end(query) -> None:
 def counted_passes(feed: DataFrame) -> DataFrame:
     """Valid parsed passes with a speed: the rows window totals count."""
     parsed = parse_feed(feed, keep=["message_id", "arrival_time"])
-    return parsed.where(F.col("reject_reason").isNull() & F.col("speed").isNotNull())
+    return parsed_where(parsed, lambda r: is_valid(r) & r["speed"].isNotNull())
 
 
 # --- windowed totals per monitor -------------------------------------------
@@ -100,7 +99,7 @@ def _area_partials(batch: DataFrame) -> DataFrame:
 def start_area_flow(feed: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                     processing_time: str | None = "5 seconds"):
     """Per micro-batch, passes per (district, hour, plate) into ``out``."""
-    parsed = parse_feed(feed, keep=["message_id"]).where(F.col("reject_reason").isNull())
+    parsed = parsed_where(parse_feed(feed, keep=["message_id"]), is_valid)
     writer = parsed.writeStream.foreachBatch(_batch_writer(out, _area_partials))
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -118,8 +117,8 @@ def start_speeding_alerts(feed: DataFrame, out: str, checkpoint: str, limit: int
                           processing_time: str | None = "5 seconds"):
     """One alert per valid message with speed above ``limit``, retries included."""
     parsed = parse_feed(feed, keep=["message_id", "arrival_time"])
-    alerts = parsed.where(F.col("reject_reason").isNull() & (F.col("speed") > limit)) \
-        .select("message_id", "arrival_time", "monitor_id", "car", "action_time", "speed")
+    alerts = parsed_where(parsed, lambda r: is_valid(r) & (r["speed"] > limit)).select(
+        "message_id", "arrival_time", "monitor_id", "car", "action_time", "speed")
     writer = alerts.writeStream.format("parquet").option("path", out).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time)
 
@@ -130,9 +129,9 @@ def start_landing(feed: DataFrame, pass_table: str, quarantine: str, checkpoint:
     rejected messages (parsed fields, reason and raw value) into the
     quarantine. Two file-sink queries, each exactly once."""
     parsed = parse_feed(feed, keep=["message_id", "arrival_time", "value"])
-    valid = parsed.where(F.col("reject_reason").isNull()) \
+    valid = parsed_where(parsed, is_valid) \
         .select(*[c for c in PARSED_COLUMNS if c != "reject_reason"])
-    rejected = parsed.where(F.col("reject_reason").isNotNull()) \
+    rejected = parsed_where(parsed, lambda r: ~is_valid(r)) \
         .select(*PARSED_COLUMNS, "arrival_time", "value")
     q1 = _start(valid.writeStream.format("parquet").option("path", pass_table)
                 .partitionBy("date").outputMode("append"),
@@ -153,52 +152,72 @@ def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
 
 # --- producer retries -------------------------------------------------------
 
-DEDUP_OUT = T.StructType([
-    T.StructField("message_id", T.LongType()),
-    T.StructField("arrival_time", T.TimestampType()),
-    T.StructField("value", T.StringType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("last_arrival_us", T.LongType())])
-
-
-def _dedup_fn(horizon_us: int):
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("message_id")
-        arrival = pdf["arrival_us"].astype("int64")
-        prev = arrival.shift(1)
-        if last is not None:
-            prev.iloc[0] = last
-        keep = prev.isna() | (arrival - prev > horizon_us)
-        out = pdf.loc[keep.values, ["message_id", "arrival_time", "value"]]
-        newest = int(arrival.iloc[-1])
-        state.update((newest,))
-        expiry = newest // 1000 + horizon_us // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        if len(out):
-            yield out
-    return fn
+DELIVERY_COLUMNS = ["message_id", "arrival_time", "value"]
+
+
+def retry_copies(batch: DataFrame, earlier: DataFrame, horizon_seconds: int) -> DataFrame:
+    """Rows of ``batch`` that repeat, byte for byte, the value of a delivery
+    in ``earlier`` with a smaller message_id whose arrival is at most
+    ``horizon_seconds`` away.
+
+    The join key is (hash of value, value, arrival bucket as wide as the
+    horizon); ``earlier`` is copied to the neighbouring buckets and the exact
+    test runs after the join, so work grows with the deliveries of one value
+    inside one horizon, never with all deliveries of a frequent value.
+    """
+    def bucket(c):
+        return F.floor(F.unix_seconds(c) / F.lit(horizon_seconds))
+    left = batch.select(*DELIVERY_COLUMNS, F.xxhash64("value").alias("_h"),
+                        bucket(F.col("arrival_time")).alias("_b"))
+    right = earlier.select(F.xxhash64("value").alias("_h"), F.col("value").alias("_v"),
+                           F.col("message_id").alias("_mid"), F.col("arrival_time").alias("_at"),
+                           F.explode(F.sequence(bucket(F.col("arrival_time")) - 1,
+                                                bucket(F.col("arrival_time")) + 1)).alias("_b"))
+    cond = ((left["_h"] == right["_h"]) & (left["_b"] == right["_b"])
+            & (left["value"] == right["_v"]) & (right["_mid"] < left["message_id"])
+            & (F.abs(F.unix_seconds(left["arrival_time"]) - F.unix_seconds(right["_at"]))
+               <= horizon_seconds))
+    return left.join(right, cond, "left_semi").select(*DELIVERY_COLUMNS)
+
+
+def _dedup_writer(out: str, log: str, horizon_seconds: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*DELIVERY_COLUMNS).persist()
+        span = rows.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).first()
+        if span.lo is not None:
+            earlier = rows
+            if path_exists(spark, log):
+                window = (F.col("arrival_time") >= F.lit(span.lo) - F.expr(
+                    f"INTERVAL {horizon_seconds} SECONDS")) & (
+                    F.col("arrival_time") <= F.lit(span.hi) + F.expr(
+                        f"INTERVAL {horizon_seconds} SECONDS"))
+                before = spark.read.parquet(log).where((F.col("batch_id") < batch_id) & window)
+                earlier = rows.unionByName(before.select(*DELIVERY_COLUMNS))
+            kept = rows.join(retry_copies(rows, earlier, horizon_seconds), "message_id", "left_anti")
+            kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            rows.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        rows.unpersist()
+    return write
 
 
 def start_dedup(feed: DataFrame, out: str, checkpoint: str, horizon_seconds: int = 3600,
                 available_now: bool = False, processing_time: str | None = "5 seconds"):
     """Drop producer retries: a message is dropped when an earlier delivery
     (smaller message_id) has the same value, byte for byte, and arrived at
-    most ``horizon_seconds`` before it.
+    most ``horizon_seconds`` apart from it.
 
-    Deliveries arrive in message_id order, so only the latest earlier
-    delivery of a value matters; its arrival time is the per-value state,
-    dropped once the arrival-time watermark passes it by the horizon. Each
-    group holds one micro-batch's deliveries of one value, bounded by the
-    trigger size.
+    Each micro-batch is checked against itself and against the deliveries of
+    earlier batches within the horizon of its arrival span, which are kept in
+    a delivery log beside the output (``<out>/_deliveries``). Output and log
+    are written per ``batch_id``, so a replayed batch overwrites its own rows.
+    Everything runs in Spark SQL; no Python runs per value.
     """
-    horizon_us = horizon_seconds * 1_000_000
-    stamped = feed.withColumn("arrival_us", F.unix_micros("arrival_time"))
-    kept = stamped.withWatermark("arrival_time", "0 seconds").groupBy("value").applyInPandasWithState(
-        _dedup_fn(horizon_us), DEDUP_OUT, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    writer = kept.writeStream.format("parquet").option("path", out).outputMode("append")
+    writer = feed.writeStream.foreachBatch(
+        _dedup_writer(f"{out}/kept", f"{out}/_deliveries", horizon_seconds))
     return _start(writer, checkpoint, available_now, processing_time)
+
+
+def deduplicated(spark: SparkSession, out: str) -> DataFrame:
+    """The messages kept so far by ``start_dedup``."""
+    return spark.read.parquet(f"{out}/kept").select(*DELIVERY_COLUMNS)

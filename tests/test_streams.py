@@ -97,4 +97,4 @@ def test_dedup_restart(spark, dataset, scratch_dir):
     out, ck = f"{scratch_dir}/d", f"{scratch_dir}/ck"
     _two_runs(spark, dataset, scratch_dir,
               lambda f: SJ.start_dedup(f, out, ck, available_now=True))
-    _check(spark.read.parquet(out), dataset, "stream_dedup_messages")
+    _check(SJ.deduplicated(spark, out), dataset, "stream_dedup_messages")
