@@ -47,6 +47,13 @@ def _monitor_counts(passes: DataFrame, areas: DataFrame, start: DateLike, end: D
     return partial.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
+def road_monitor_flow(passes: DataFrame, areas: DataFrame, start: DateLike = None,
+                      end: DateLike = None) -> DataFrame:
+    """Passes per district name, road and monitor."""
+    return _monitor_counts(passes, areas, start, end, False, 1) \
+        .withColumnRenamed("n", "car_count")
+
+
 def _road_totals(counts: DataFrame, by_date: bool) -> DataFrame:
     keys = (["date"] if by_date else []) + ["area_name", "road_id"]
     infos = F.sort_array(F.collect_list(PK.entry(F.col("monitor_id"), F.col("n"))))

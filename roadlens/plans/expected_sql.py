@@ -15,7 +15,7 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 _FOLDERS = ("operators", "streaming")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, for every analysis that has one."""
     out = {}
     for folder in _FOLDERS:

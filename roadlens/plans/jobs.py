@@ -85,6 +85,11 @@ def speeding_monitor_details(spark: SparkSession, base: str) -> DataFrame:
     return TK.speeding_monitor_details(t, _task(t, TK.MONITOR_FLOW, "top_num"))
 
 
+def top_speeding_monitors(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return TK.top_speeding_monitors(t, _task(t, TK.MONITOR_FLOW, "top_num"))
+
+
 def top_speed_details(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return TK.top_speed_details(t, _task(t, TK.MONITOR_FLOW, "top_num"))
@@ -97,6 +102,17 @@ def road_flow(spark: SparkSession, base: str) -> DataFrame:
     return roads.road_flow(t.passes, t.areas)
 
 
+def salted_road_flow(spark: SparkSession, base: str, salt_buckets: int = 16) -> DataFrame:
+    """``road_flow`` computed with a hashed salt in its first aggregate."""
+    t = _t(spark, base)
+    return roads.road_flow(t.passes, t.areas, salt_buckets=salt_buckets)
+
+
+def road_monitor_flow(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return roads.road_monitor_flow(t.passes, t.areas)
+
+
 def area_top_roads(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return TK.area_top_roads(t, _task(t, TK.AREA_TOP_ROAD, "start_date", "end_date"))

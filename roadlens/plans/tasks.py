@@ -79,6 +79,13 @@ def top_monitors(tables: Tables, task_id: int) -> DataFrame:
     return flow.top_monitors(tables.passes, n, task_id)
 
 
+def top_speeding_monitors(tables: Tables, task_id: int, ascending: bool = False) -> DataFrame:
+    task = load_task(tables.tasks, task_id)
+    (n,) = require(task, "top_num")
+    return flow.top_speeding_monitors(tables.passes, n, ascending) \
+        .select(F.lit(task_id).cast("long").alias("task_id"), "monitor_id", "speeding")
+
+
 def speeding_monitor_details(tables: Tables, task_id: int, ascending: bool = False) -> DataFrame:
     task = load_task(tables.tasks, task_id)
     (n,) = require(task, "top_num")

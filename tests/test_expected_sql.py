@@ -9,15 +9,15 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from roadlens.plans import jobs
-from roadlens.plans.reference_sql import reference_sql
+from roadlens.plans.expected_sql import expected_sql
 
-STATEMENTS = reference_sql()
+STATEMENTS = expected_sql()
 DATASETS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_reference_sql(spark, data_root, dataset, name):
+def test_matches_expected_sql(spark, data_root, dataset, name):
     folder = os.path.join(data_root, dataset)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is absent")

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
-from roadlens.plans.reference_sql import reference_sql
+from roadlens.plans.expected_sql import expected_sql
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as SF
 from roadlens.streaming import jobs as SJ
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.fixture(scope="module")
