@@ -20,13 +20,18 @@ BROADCAST_ROW_LIMIT = 100_000
 def unique_passes(passes: DataFrame, *columns: str) -> DataFrame:
     """One row per ``pass_id``, keeping ``columns``.
 
-    Re-delivered passes repeat exactly, so any copy will do. The projection
-    comes first so the shuffle by ``pass_id`` carries only the needed columns,
-    and Spark de-duplicates inside each map task before shuffling, so even a
-    pass repeated millions of times sends one row per task.
+    Re-delivered passes repeat exactly (rows equal in ``pass_id`` are equal
+    in every column), so a ``distinct`` over the projected columns keeps one
+    copy. It plans as a hash aggregate with grouping keys only: the
+    projection comes first, so the shuffle carries only the needed columns;
+    each map task drops its own copies first, so even a pass repeated
+    millions of times sends one row per task; and ``pass_id`` in the key
+    spreads rows evenly. (``dropDuplicates(["pass_id"])`` would need
+    ``first()`` buffers for string columns, which Spark can only run as a
+    sort-based aggregate.)
     """
-    keep = ["pass_id"] + [c for c in columns if c != "pass_id"]
-    return passes.select(*keep).dropDuplicates(["pass_id"])
+    keep = ["pass_id"] + [c for c in dict.fromkeys(columns) if c != "pass_id"]
+    return passes.select(*keep).distinct()
 
 
 def _as_date(value: DateLike) -> Column:

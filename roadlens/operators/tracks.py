@@ -30,43 +30,56 @@ def track_passes(passes: DataFrame, start: DateLike = None, end: DateLike = None
     return unique_passes(p, "car", "action_time", "monitor_id", *columns)
 
 
-def sequence_positions(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Add ``pos``: the 1-based place of each pass in its car's track."""
-    chunk = F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds))
-    p = p.withColumn("_chunk", chunk)
-    sizes = p.groupBy("car", "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("car").orderBy("_chunk") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("car", "_chunk",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_chunk = Window.partitionBy("car", "_chunk").orderBy("action_time", "pass_id")
-    ranked = p.withColumn("_rn", F.row_number().over(in_chunk))
-    return ranked.join(offsets, ["car", "_chunk"]) \
-        .withColumn("pos", (F.col("_offset") + F.col("_rn")).cast("long")) \
-        .drop("_chunk", "_offset", "_rn")
-
-
-def _previous(positioned: DataFrame, cols: list[str]) -> DataFrame:
-    return positioned.select("car", (F.col("pos") + 1).alias("pos"),
-                             *[F.col(c).alias(f"prev_{c}") for c in cols])
+def sequence_positions(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``pos``, the 1-based place of each pass in its car's track, and
+    ``prev_<c>`` for each column ``c`` in ``carry``: that column of the car's
+    previous pass (NULL for its first pass).
+
+    One window over (car, chunk) ranks the passes, counts the chunk and looks
+    back one row inside it. A second window runs over the per-car list of
+    non-empty chunks (at most one row per hour of the span, however many
+    passes a plate has) and gives each chunk its offset and the last pass
+    of the chunk before it. The big side is joined back on (car, chunk), the
+    partitioning it already has.
+    """
+    carry = tuple(carry)
+    p = p.withColumn("_chunk", F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)))
+    w = Window.partitionBy("car", "_chunk").orderBy("action_time", "pass_id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = p.select("*", F.row_number().over(w).alias("_rn"),
+                      F.count(F.lit(1)).over(whole).alias("_n"),
+                      *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
+    last_cols = [F.struct(*[F.col(c) for c in carry]).alias("_last")] if carry else []
+    ends = ranked.where(F.col("_rn") == F.col("_n")).select("car", "_chunk", "_n", *last_cols)
+    by_chunk = Window.partitionBy("car").orderBy("_chunk")
+    chunks = ends.select(
+        "car", "_chunk",
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        *([F.lag("_last").over(by_chunk).alias("_prev_last")] if carry else []))
+    joined = ranked.join(chunks, ["car", "_chunk"])
+    prev = [F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c))
+            .otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry]
+    keep = [c for c in p.columns if c != "_chunk"]
+    return joined.select(*keep, (F.col("_offset") + F.col("_rn")).cast("long").alias("pos"), *prev)
 
 
 def pass_gaps(passes: DataFrame) -> DataFrame:
     """Each pass with the same car's previous pass and the seconds since it."""
-    pos = sequence_positions(track_passes(passes))
-    prev = _previous(pos, ["pass_id", "monitor_id", "action_time"])
-    joined = pos.join(prev, ["car", "pos"], "left")
+    seq = sequence_positions(track_passes(passes),
+                             carry=("pass_id", "monitor_id", "action_time"))
     gap = (F.unix_seconds("action_time") - F.unix_seconds("prev_action_time")).cast("long")
-    return joined.select("pass_id", "car", "action_time", "monitor_id", "prev_pass_id",
-                         "prev_monitor_id", gap.alias("gap_seconds"))
+    return seq.select("pass_id", "car", "action_time", "monitor_id", "prev_pass_id",
+                      "prev_monitor_id", gap.alias("gap_seconds"))
 
 
 def monitor_transition_counts(passes: DataFrame, start: DateLike = None,
                               end: DateLike = None) -> DataFrame:
     """Per (from, to) monitor: consecutive-pass transitions and mean gap."""
-    pos = sequence_positions(track_passes(passes, start, end))
-    prev = _previous(pos, ["monitor_id", "action_time"])
-    steps = pos.join(prev, ["car", "pos"])
+    seq = sequence_positions(track_passes(passes, start, end),
+                             carry=("monitor_id", "action_time"))
+    steps = seq.where(F.col("prev_action_time").isNotNull())
     gap = F.unix_seconds("action_time") - F.unix_seconds("prev_action_time")
     return steps.groupBy(F.col("prev_monitor_id").alias("from_monitor"),
                          F.col("monitor_id").alias("to_monitor")) \
