@@ -31,7 +31,7 @@ def track_passes(passes: DataFrame, start: DateLike = None, end: DateLike = None
 
 
 def sequence_positions(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
-                       carry: tuple[str, ...] = ()) -> DataFrame:
+                       carry: tuple[str, ...] = (), keys: tuple[str, ...] = ("car",)) -> DataFrame:
     """Add ``pos``, the 1-based place of each pass in its car's track, and
     ``prev_<c>`` for each column ``c`` in ``carry``: that column of the car's
     previous pass (NULL for its first pass).
@@ -43,22 +43,22 @@ def sequence_positions(p: DataFrame, chunk_seconds: int = CHUNK_SECONDS,
     of the chunk before it. The big side is joined back on (car, chunk), the
     partitioning it already has.
     """
-    carry = tuple(carry)
+    carry, keys = tuple(carry), list(keys)
     p = p.withColumn("_chunk", F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)))
-    w = Window.partitionBy("car", "_chunk").orderBy("action_time", "pass_id")
+    w = Window.partitionBy(*keys, "_chunk").orderBy("action_time", "pass_id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = p.select("*", F.row_number().over(w).alias("_rn"),
                       F.count(F.lit(1)).over(whole).alias("_n"),
                       *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
     last_cols = [F.struct(*[F.col(c) for c in carry]).alias("_last")] if carry else []
-    ends = ranked.where(F.col("_rn") == F.col("_n")).select("car", "_chunk", "_n", *last_cols)
-    by_chunk = Window.partitionBy("car").orderBy("_chunk")
+    ends = ranked.where(F.col("_rn") == F.col("_n")).select(*keys, "_chunk", "_n", *last_cols)
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
     chunks = ends.select(
-        "car", "_chunk",
+        *keys, "_chunk",
         F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         *([F.lag("_last").over(by_chunk).alias("_prev_last")] if carry else []))
-    joined = ranked.join(chunks, ["car", "_chunk"])
+    joined = ranked.join(chunks, [*keys, "_chunk"])
     prev = [F.when(F.col("_rn") == 1, F.col("_prev_last").getField(c))
             .otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in carry]
     keep = [c for c in p.columns if c != "_chunk"]
@@ -86,59 +86,105 @@ def monitor_transition_counts(passes: DataFrame, start: DateLike = None,
         .agg(F.count(F.lit(1)).alias("transitions"), F.avg(gap).alias("avg_gap_seconds"))
 
 
-def _prefix_counts_row(passes: DataFrame, start: DateLike, end: DateLike,
-                       route: list[str]) -> DataFrame:
-    """One row with columns n1..nk: occurrences of each route prefix.
-
-    A pass at position p whose monitor equals route[j] votes for a match
-    starting at p - j. Per (car, start) the votes form a bit mask; prefix i
-    occurs there when its low i bits are all set. Only passes at route
-    monitors take part, and no track is materialised.
+ROUTE_COLUMNS = ["task_id", "start_date", "end_date", "route"]
+MAX_ROUTE = 62
+
+
+def route_table(spark, start: DateLike, end: DateLike, route: list[str],
+                task_id: int = 0) -> DataFrame:
+    """A one-row route table for ``route_prefix_table``."""
+    import datetime as dt
+    as_date = (lambda v: v if isinstance(v, dt.date) or v is None
+               else dt.date.fromisoformat(str(v)))
+    return spark.createDataFrame(
+        [(task_id, as_date(start), as_date(end), list(route))],
+        "task_id bigint, start_date date, end_date date, route array<string>")
+
+
+def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
+    """For every route of ``routes`` (task_id, start_date, end_date, route):
+    one row per step i = 1..k with ``occurrences``, the number of positions
+    in the vehicle tracks of that date range where route[0:i] occurs as
+    consecutive monitors (overlaps counted; zero counts kept). Routes longer
+    than 62 monitors are left out.
+
+    All routes run in one plan. Route rows are task parameters, a handful of
+    rows, so they are read to the driver: their overall date span becomes a
+    filter pushed into the scan, and with several routes each pass is paired
+    with the routes whose range holds its date through a broadcast
+    (task, day) table of known size. Tracks are numbered per (task, car); a
+    pass at position p whose monitor is route[j] votes for a match starting
+    at p - j; per (task, car, start) the votes form a bit mask whose run of
+    low one-bits is the longest prefix matched there. No track is
+    materialised.
     """
-    k = len(route)
-    if not 1 <= k <= 62:
-        raise ValueError("a route needs 1 to 62 monitors")
-    # Number the whole track first: numbering only the route monitors would
-    # make non-adjacent passes look adjacent.
-    pos = sequence_positions(track_passes(passes, start, end)) \
-        .where(F.col("monitor_id").isin(list(set(route))))
-    offsets = F.array(*[F.when(F.col("monitor_id") == F.lit(m), F.lit(j))
-                        for j, m in enumerate(route)])
-    votes = pos.select("car", "pos", F.explode(F.filter(offsets, lambda x: x.isNotNull()))
-                       .alias("j"))
-    starts = votes.groupBy("car", (F.col("pos") - F.col("j")).alias("start")) \
+    spark = passes.sparkSession
+    rows = [r for r in routes.select(*ROUTE_COLUMNS).collect()
+            if r.route and 1 <= len(r.route) <= MAX_ROUTE
+            and r.start_date is not None and r.end_date is not None]
+    route_df = spark.createDataFrame([(r.task_id, list(r.route)) for r in rows],
+                                     "task_id bigint, route array<string>")
+    steps = route_df.select("task_id", "route",
+                            F.explode(F.sequence(F.lit(1), F.size("route"))).alias("step"))
+    live = [r for r in rows if r.start_date <= r.end_date]
+    p = track_passes(passes, min((r.start_date for r in live), default=None),
+                     max((r.end_date for r in live), default=None), "date")
+    if len(live) == 1:
+        scoped = p.where(F.col("date").between(live[0].start_date, live[0].end_date)) \
+            .withColumn("task_id", F.lit(live[0].task_id).cast("long"))
+    else:
+        import datetime as dt
+        days = [(r.task_id, r.start_date + dt.timedelta(days=i)) for r in live
+                for i in range((r.end_date - r.start_date).days + 1)]
+        day_df = spark.createDataFrame(days, "task_id bigint, date date")
+        scoped = p.join(F.broadcast(day_df), "date") if days else p.where(F.lit(False)) \
+            .withColumn("task_id", F.lit(None).cast("long"))
+    pos = sequence_positions(scoped.drop("date"), keys=("task_id", "car"))
+    on_route = pos.join(F.broadcast(route_df), "task_id") \
+        .where(F.array_contains("route", F.col("monitor_id")))
+    js = F.filter(F.sequence(F.lit(0), F.size("route") - 1),
+                  lambda j: F.element_at("route", j + 1) == F.col("monitor_id"))
+    votes = on_route.select("task_id", "car", "pos", F.explode(js).alias("j"))
+    masks = votes.groupBy("task_id", "car", (F.col("pos") - F.col("j")).alias("start")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, j)")).alias("mask"))
-    counts = [F.count_if((F.col("mask").bitwiseAND(F.lit((1 << i) - 1).cast("long")))
-                         == F.lit((1 << i) - 1).cast("long"))
-              .alias(f"n{i}") for i in range(1, k + 1)]
-    return starts.agg(*counts)
+    runs = masks.select("task_id", F.expr("bit_count((~mask & (mask + 1)) - 1)").alias("run"))
+    per_run = runs.groupBy("task_id", "run").agg(F.count(F.lit(1)).alias("n"))
+    counted = steps.join(per_run, (steps["task_id"] == per_run["task_id"])
+                         & (per_run["run"] >= steps["step"]), "left") \
+        .groupBy(steps["task_id"], steps["route"], steps["step"]) \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("occurrences"))
+    return counted.select("task_id", F.col("step").cast("int").alias("step"),
+                          F.array_join(F.slice("route", 1, F.col("step")), ",")
+                          .alias("route_prefix"), "occurrences")
+
+
+def conversion_rates(prefix_counts: DataFrame) -> DataFrame:
+    """Per task and step i >= 2 with n_(i-1) > 0 and n_i > 0: the share
+    n_i / n_(i-1), rounded half up to 2 places."""
+    w = Window.partitionBy("task_id").orderBy("step")
+    with_prev = prefix_counts.withColumn("_prev", F.lag("occurrences").over(w))
+    return with_prev.where((F.col("_prev") > 0) & (F.col("occurrences") > 0)).select(
+        "task_id", "route_prefix",
+        ratio_half_up(F.col("occurrences"), F.col("_prev")).alias("rate"))
 
 
 def route_prefix_counts(passes: DataFrame, start: DateLike, end: DateLike,
                         route: list[str]) -> DataFrame:
     """For i = 1..k: how often route[0:i] occurs consecutively in tracks."""
-    row = _prefix_counts_row(passes, start, end, route)
-    items = [F.struct(F.lit(i).cast("int").alias("step"),
-                      F.lit(",".join(route[:i])).alias("route_prefix"),
-                      F.col(f"n{i}").cast("long").alias("occurrences"))
-             for i in range(1, len(route) + 1)]
-    return row.select(F.inline(F.array(*items)))
+    if not 1 <= len(route) <= MAX_ROUTE:
+        raise ValueError(f"a route needs 1 to {MAX_ROUTE} monitors")
+    routes = route_table(passes.sparkSession, start, end, route)
+    return route_prefix_table(passes, routes).select("step", "route_prefix", "occurrences")
 
 
 def route_conversion(passes: DataFrame, start: DateLike, end: DateLike,
                      route: list[str]) -> DataFrame:
     """Share of occurrences of each route prefix that go on one more step,
     rounded half up to 2 places; steps with a zero count give no row."""
-    row = _prefix_counts_row(passes, start, end, route)
-    items = [F.struct(F.lit(",".join(route[:i])).alias("route_prefix"),
-                      F.col(f"n{i - 1}").alias("d"), F.col(f"n{i}").alias("n"))
-             for i in range(2, len(route) + 1)]
-    if not items:
-        return row.select(F.lit(None).cast("string").alias("route_prefix"),
-                          F.lit(None).cast("double").alias("rate")).where(F.lit(False))
-    steps = row.select(F.inline(F.array(*items)))
-    return steps.where((F.col("d") > 0) & (F.col("n") > 0)) \
-        .select("route_prefix", ratio_half_up(F.col("n"), F.col("d")).alias("rate"))
+    if not 1 <= len(route) <= MAX_ROUTE:
+        raise ValueError(f"a route needs 1 to {MAX_ROUTE} monitors")
+    routes = route_table(passes.sparkSession, start, end, route)
+    return conversion_rates(route_prefix_table(passes, routes)).select("route_prefix", "rate")
 
 
 def _ordered_monitors(group_cols: list[str], p: DataFrame) -> DataFrame:

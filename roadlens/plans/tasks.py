@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import flow, health, matching, roads, sampling, tracks
-from roadlens.operators.common import TaskError, load_task, require
+from roadlens.operators.common import TaskError, load_task, require, task_parameters
 from roadlens.sources import sinks
 from roadlens.sources.tables import Tables
 
@@ -48,21 +48,12 @@ def route_prefix_counts(tables: Tables, task_id: int) -> DataFrame:
 
 def route_conversion_all_tasks(tables: Tables) -> DataFrame:
     """Route conversion rates of every route-conversion task with a date
-    range and a route; other tasks are skipped."""
-    from roadlens.operators.common import task_parameters
-    usable = task_parameters(tables.tasks.where(F.col("task_type") == ONE_STEP_CONVERT)) \
+    range and a route, computed together in one plan; other tasks are
+    skipped."""
+    routes = task_parameters(tables.tasks.where(F.col("task_type") == ONE_STEP_CONVERT)) \
         .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-               & (F.size(F.coalesce("route", F.array())) > 0)) \
-        .select("task_id", "start_date", "end_date", "route").orderBy("task_id").collect()
-    parts = [tracks.route_conversion(tables.passes, r.start_date, r.end_date, list(r.route))
-             .select(F.lit(r.task_id).cast("long").alias("task_id"), "route_prefix", "rate")
-             for r in usable]
-    if not parts:
-        return tables.spark.createDataFrame([], "task_id bigint, route_prefix string, rate double")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+               & (F.size(F.coalesce("route", F.array())) > 0))
+    return tracks.conversion_rates(tracks.route_prefix_table(tables.passes, routes))
 
 
 def monitor_state_report(tables: Tables, task_id: int,
