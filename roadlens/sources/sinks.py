@@ -48,6 +48,38 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.mode("append").jdbc(url, table, properties=props)
 
 
+def replace_jdbc_batch(df: DataFrame, url: str, table: str, batch_id: int,
+                       properties: dict | None = None, batch_size: int = 1000) -> None:
+    """Write one micro-batch's rows to a relational table so that a replayed
+    batch replaces its earlier rows: rows carry ``batch_id``; any rows with
+    this id are deleted before the append."""
+    spark = df.sparkSession
+    props = dict(properties or {})
+    jvm = spark.sparkContext._jvm
+    conn_props = jvm.java.util.Properties()
+    for key, value in props.items():
+        if key in ("user", "password"):
+            conn_props.setProperty(key, value)
+    if "driver" in props:
+        jvm.java.lang.Class.forName(props["driver"])
+    conn = jvm.java.sql.DriverManager.getConnection(url, conn_props)
+    try:
+        meta = conn.getMetaData()
+        found = any(meta.getTables(None, None, name, None).next()
+                    for name in (table, table.upper(), table.lower()))
+        if found:
+            # Spark's JDBC writer creates quoted column names.
+            q = meta.getIdentifierQuoteString().strip()
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {q}batch_id{q} = ?")
+            stmt.setLong(1, batch_id)
+            stmt.executeUpdate()
+            stmt.close()
+    finally:
+        conn.close()
+    append_jdbc(df.withColumn("batch_id", F.lit(batch_id).cast("long")), url, table, props,
+                batch_size)
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
                fmt: str = "parquet") -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at

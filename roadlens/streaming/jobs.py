@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.feed import is_valid, parse_feed, parsed_where
 from roadlens.operators.ingest import PARSED_COLUMNS
-from roadlens.sources.sinks import path_exists
+from roadlens.sources.sinks import path_exists, replace_jdbc_batch
 
 SPEED_LIMIT = 120
 
@@ -53,22 +53,33 @@ def _window_partials(batch: DataFrame, length: int, slide: int) -> DataFrame:
                 "monitor_id", "car_count", "speed_sum")
 
 
-def _batch_writer(out: str, build):
+def _batch_writer(out: str | None, build, jdbc: dict | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        build(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows = build(batch)
+        if jdbc:
+            rows = rows.persist()
+            replace_jdbc_batch(rows, jdbc["url"], jdbc["table"], batch_id,
+                               jdbc.get("properties"))
+        if out:
+            rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if jdbc:
+            rows.unpersist()
     return write
 
 
-def start_window_totals(feed: DataFrame, out: str, checkpoint: str, length: int = 5,
+def start_window_totals(feed: DataFrame, out: str | None, checkpoint: str, length: int = 5,
                         slide: int | None = None, available_now: bool = False,
-                        processing_time: str | None = "5 seconds"):
+                        processing_time: str | None = "5 seconds", jdbc: dict | None = None):
     """Per micro-batch, speed sum and pass count per monitor and window of
     ``length`` seconds starting every ``slide`` seconds (epoch aligned),
-    written to ``out/batch_id=N`` (the roadrealtimeanalyze table)."""
+    written to ``out/batch_id=N`` (the roadrealtimeanalyze table) and, with
+    ``jdbc={"url": ..., "table": ..., "properties": {...}}``, to a relational
+    table with a ``batch_id`` column; either way a replayed batch replaces
+    its own rows."""
     slide = slide or length
     rows = counted_passes(feed)
     writer = rows.writeStream.foreachBatch(
-        _batch_writer(out, lambda b: _window_partials(b, length, slide)))
+        _batch_writer(out, lambda b: _window_partials(b, length, slide), jdbc))
     return _start(writer, checkpoint, available_now, processing_time)
 
 

@@ -166,3 +166,28 @@ def test_sequence_positions_cross_chunks(spark):
     big = tracks.sequence_positions(p, chunk_seconds=10 ** 9)
     assert sorted((r.pass_id, r.pos) for r in small.collect()) == \
         sorted((r.pass_id, r.pos) for r in big.collect())
+
+
+def test_packed_histogram_round_trip(spark):
+    p = edge_passes(spark)
+    packed = roads.group_concat_counts(p)
+    unpacked = roads.unpack_monitor_counts(packed)
+    repacked = roads.pack_histogram(
+        unpacked.select("area_id", "road_id",
+                        F.concat("monitor_id", F.lit("="), F.col("n").cast("string")).alias("t")),
+        ["area_id", "road_id"], "t")
+    assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, repacked.collect()))
+    again = roads.pack_histogram(packed, ["area_id", "road_id"], "monitor_counts")
+    assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_bare_tokens_add_one(spark):
+    rows = spark.createDataFrame([("x", "0001|0001=2||0002"), ("x", "0002")], "k string, t string")
+    (r,) = roads.pack_histogram(rows, ["k"], "t").collect()
+    assert r.monitor_counts == "0001=3|0002=2"
+
+
+def test_distinct_cars_at_monitors(spark):
+    cars = {r.car for r in matching.distinct_cars(edge_passes(spark), DAY, DAY,
+                                                  ["0002", "0003"]).collect()}
+    assert cars == {"A", "B"}

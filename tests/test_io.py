@@ -88,3 +88,25 @@ def test_missing_task_parameter_fails_clearly(spark, data_root):
     task_id = no_end.select(F.min("task_id")).first()[0]
     with pytest.raises(TK.TaskError, match="end_date"):
         TK.route_conversion(tables, task_id)
+
+
+def test_stream_batches_replace_their_jdbc_rows(spark, data_root, scratch_dir):
+    from roadlens.streaming import feed as SF
+    from roadlens.streaming import jobs as SJ
+    url = _derby_url()
+    props = dict(PROPS, createTableColumnTypes="monitor_id VARCHAR(16)")
+    target = {"url": url, "table": "roadrealtimeanalyze", "properties": props}
+    rows = SJ.counted_passes(Tables(spark, os.path.join(data_root, "sf0.001")).messages)
+    write = SJ._batch_writer(None, lambda b: SJ._window_partials(b, 5, 5), target)
+    write(rows, 3)
+    write(rows, 3)
+    stored = spark.read.jdbc(url, "roadrealtimeanalyze", properties=PROPS)
+    assert stored.count() == SJ._window_partials(rows, 5, 5).count()
+    assert {r[0] for r in stored.select("batch_id").distinct().collect()} == {3}
+    q = SJ.start_window_totals(SF.file_feed(spark, os.path.join(data_root, "sf0.001",
+                                                                "pass_messages.parquet")),
+                               None, f"{scratch_dir}/ck", available_now=True,
+                               jdbc=dict(target, table="live_state"))
+    SJ.run_to_end(q)
+    live = spark.read.jdbc(url, "live_state", properties=PROPS)
+    assert live.agg(F.sum("car_count")).first()[0] == rows.count()
