@@ -12,13 +12,14 @@ from roadlens.operators.common import unique_passes
 def duplicate_pass_report(passes: DataFrame) -> DataFrame:
     """Each pass_id stored in more than one row, with its number of copies.
 
-    Copies are counted by a partial aggregate, so a pass repeated very many
-    times is counted inside each map task before the shuffle.
+    Copies repeat the whole row, so grouping by (pass_id, date, monitor_id)
+    is grouping by pass_id; it runs as a hash aggregate whose partial step
+    counts a pass's copies inside each map task before the shuffle, however
+    many there are.
     """
-    per_id = passes.groupBy("pass_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("date").alias("date"),
-        F.first("monitor_id").alias("monitor_id"))
-    return per_id.where(F.col("copies") > 1)
+    per_id = passes.groupBy("pass_id", "date", "monitor_id") \
+        .agg(F.count(F.lit(1)).alias("copies"))
+    return per_id.where(F.col("copies") > 1).select("pass_id", "copies", "date", "monitor_id")
 
 
 def misdated_passes(passes: DataFrame) -> DataFrame:

@@ -353,7 +353,6 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_land_passes(spark: SparkSession, base: str) -> DataFrame:
     d = _run_dir(spark, "stream_land_passes")
-    for q in SJ.start_landing(_feed(spark, base), f"{d}/passes", f"{d}/quarantine",
-                              f"{d}/checkpoint", available_now=True):
-        SJ.run_to_end(q)
+    SJ.run_to_end(SJ.start_landing(_feed(spark, base), f"{d}/passes", f"{d}/quarantine",
+                                   f"{d}/checkpoint", available_now=True))
     return SJ.landed(spark, f"{d}/passes", f"{d}/quarantine")

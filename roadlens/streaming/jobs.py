@@ -4,7 +4,8 @@ Windowed totals are written per micro-batch as partial aggregates keyed by
 ``batch_id`` (a replayed batch overwrites its own partition), and the final
 answer sums the partials. Every message therefore counts however late it
 arrives, and no window state has to be kept open for late data.
-Landing and alerts use the file sink, whose commit log makes each row land
+Landing writes each micro-batch into partitions of its own, so a replay
+replaces them; alerts use the file sink, whose commit log makes each row land
 exactly once across restarts; retry removal checks each micro-batch against a
 log of earlier deliveries.
 """
@@ -134,28 +135,38 @@ def start_speeding_alerts(feed: DataFrame, out: str, checkpoint: str, limit: int
     return _start(writer, checkpoint, available_now, processing_time)
 
 
+def _landing_writer(pass_table: str, quarantine: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_feed(batch, keep=["message_id", "arrival_time", "value"]).persist()
+        valid = parsed_where(parsed, is_valid) \
+            .select(*[c for c in PARSED_COLUMNS if c != "reject_reason"]) \
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date", "batch_id").parquet(pass_table))
+        rejected = parsed_where(parsed, lambda r: ~is_valid(r)) \
+            .select(*PARSED_COLUMNS, "arrival_time", "value")
+        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        parsed.unpersist()
+    return write
+
+
 def start_landing(feed: DataFrame, pass_table: str, quarantine: str, checkpoint: str,
                   available_now: bool = False, processing_time: str | None = "5 seconds"):
-    """Land the feed: valid passes into the day-partitioned pass table,
-    rejected messages (parsed fields, reason and raw value) into the
-    quarantine. Two file-sink queries, each exactly once."""
-    parsed = parse_feed(feed, keep=["message_id", "arrival_time", "value"])
-    valid = parsed_where(parsed, is_valid) \
-        .select(*[c for c in PARSED_COLUMNS if c != "reject_reason"])
-    rejected = parsed_where(parsed, lambda r: ~is_valid(r)) \
-        .select(*PARSED_COLUMNS, "arrival_time", "value")
-    q1 = _start(valid.writeStream.format("parquet").option("path", pass_table)
-                .partitionBy("date").outputMode("append"),
-                f"{checkpoint}/passes", available_now, processing_time)
-    q2 = _start(rejected.writeStream.format("parquet").option("path", quarantine)
-                .outputMode("append"),
-                f"{checkpoint}/quarantine", available_now, processing_time)
-    return q1, q2
+    """Land the feed: valid passes into the pass table, partitioned by
+    ``date`` (and by ``batch_id`` below it), rejected messages with their
+    parsed fields, reason and raw value into the quarantine.
+
+    One query reads the source once and parses each micro-batch once. Every
+    write replaces only the partitions of its own batch, so a batch replayed
+    after a failure lands its rows exactly once.
+    """
+    writer = feed.writeStream.foreachBatch(_landing_writer(pass_table, quarantine))
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
     """Everything landed so far, one row per message, as ``ingest_pass_messages``."""
-    passes = spark.read.parquet(pass_table).withColumn(
+    passes = spark.read.parquet(pass_table).drop("batch_id").withColumn(
         "reject_reason", F.lit(None).cast("string")).select(*PARSED_COLUMNS)
     rejected = spark.read.parquet(quarantine).select(*PARSED_COLUMNS)
     return passes.unionByName(rejected)

@@ -98,3 +98,12 @@ def test_dedup_restart(spark, dataset, scratch_dir):
     _two_runs(spark, dataset, scratch_dir,
               lambda f: SJ.start_dedup(f, out, ck, available_now=True))
     _check(SJ.deduplicated(spark, out), dataset, "stream_dedup_messages")
+
+
+def test_replayed_landing_batch_lands_once(spark, dataset, scratch_dir):
+    passes, quarantine = f"{scratch_dir}/p", f"{scratch_dir}/q"
+    write = SJ._landing_writer(passes, quarantine)
+    msgs = Tables(spark, dataset).messages
+    write(msgs, 0)
+    write(msgs, 0)
+    _check(SJ.landed(spark, passes, quarantine), dataset, "stream_land_passes")
