@@ -83,6 +83,12 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
+    def register_views(self) -> None:
+        """Expose the five tables as temporary views under their names, for
+        ``spark.sql``."""
+        for name in TABLE_SCHEMAS:
+            self.read(name).createOrReplaceTempView(name)
+
     @property
     def passes(self) -> DataFrame:
         return self.read("monitor_flow_action")
