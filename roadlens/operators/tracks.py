@@ -187,18 +187,29 @@ def route_conversion(passes: DataFrame, start: DateLike, end: DateLike,
     return conversion_rates(route_prefix_table(passes, routes)).select("route_prefix", "rate")
 
 
-def _ordered_monitors(group_cols: list[str], p: DataFrame) -> DataFrame:
+def _ordered_monitors(group_cols: list[str], p: DataFrame,
+                      chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per group, the monitors of its passes ordered by (action_time, pass_id).
+
+    Passes are sorted inside (group, hour) chunks first, in parallel; each
+    group then only concatenates its sorted chunk arrays in chunk order.
+    """
+    chunk = F.floor(F.unix_seconds("action_time") / F.lit(chunk_seconds)).alias("_chunk")
     ordered = F.sort_array(F.collect_list(F.struct("action_time", "pass_id", "monitor_id")))
-    return p.groupBy(*group_cols).agg(
-        F.transform(ordered, lambda s: s.getField("monitor_id")).alias("track"))
+    pieces = p.groupBy(*group_cols, chunk).agg(
+        F.transform(ordered, lambda s: s.getField("monitor_id")).alias("_m"))
+    joined = F.sort_array(F.collect_list(F.struct("_chunk", "_m")))
+    return pieces.groupBy(*group_cols).agg(
+        F.flatten(F.transform(joined, lambda c: c.getField("_m"))).alias("track"))
 
 
 def car_tracks(passes: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """One row per car: its monitors in time order, and their number.
 
     The output holds each car's whole track in one row, so a plate's track
-    must fit in one task; ``route_prefix_counts``, ``pass_gaps`` and
-    ``monitor_transition_counts`` answer track questions without it.
+    must fit in one task (its sorting is spread over hourly chunks);
+    ``route_prefix_counts``, ``pass_gaps`` and ``monitor_transition_counts``
+    answer track questions without building tracks.
     """
     tracks = _ordered_monitors(["car"], track_passes(passes, start, end, "pass_id"))
     return tracks.select("car", "track", F.size("track").cast("long").alias("passes"))

@@ -12,9 +12,12 @@ log of earlier deliveries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions import timecols as TC
 from roadlens.functions.feed import is_valid, parse_feed, parsed_where
 from roadlens.operators.ingest import PARSED_COLUMNS
 from roadlens.sources.sinks import path_exists, replace_jdbc_batch
@@ -209,16 +212,26 @@ def _dedup_writer(out: str, log: str, horizon_seconds: int):
         span = rows.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).first()
         if span.lo is not None:
             earlier = rows
-            if path_exists(spark, log):
-                window = (F.col("arrival_time") >= F.lit(span.lo) - F.expr(
-                    f"INTERVAL {horizon_seconds} SECONDS")) & (
-                    F.col("arrival_time") <= F.lit(span.hi) + F.expr(
-                        f"INTERVAL {horizon_seconds} SECONDS"))
-                before = spark.read.parquet(log).where((F.col("batch_id") < batch_id) & window)
+            reach = dt.timedelta(seconds=horizon_seconds)
+            # One spare day each side: the span reads in the session zone, the
+            # partitions are UTC days; the exact time filter follows.
+            first = (span.lo - reach).date() - dt.timedelta(days=1)
+            last = (span.hi + reach).date() + dt.timedelta(days=1)
+            days = [f"{log}/arrival_date={first + dt.timedelta(days=i)}"
+                    for i in range((last - first).days + 1)]
+            days = [d for d in days if path_exists(spark, d)]
+            if days:
+                window = F.col("arrival_time").between(F.lit(span.lo - reach),
+                                                       F.lit(span.hi + reach))
+                before = spark.read.option("basePath", log).parquet(*days) \
+                    .where((F.col("batch_id") < batch_id) & window)
                 earlier = rows.unionByName(before.select(*DELIVERY_COLUMNS))
             kept = rows.join(retry_copies(rows, earlier, horizon_seconds), "message_id", "left_anti")
             kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            rows.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+            (rows.withColumn("arrival_date", TC.utc_date(F.col("arrival_time")))
+             .withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("arrival_date", "batch_id").parquet(log))
         rows.unpersist()
     return write
 
@@ -231,8 +244,10 @@ def start_dedup(feed: DataFrame, out: str, checkpoint: str, horizon_seconds: int
 
     Each micro-batch is checked against itself and against the deliveries of
     earlier batches within the horizon of its arrival span, which are kept in
-    a delivery log beside the output (``<out>/_deliveries``). Output and log
-    are written per ``batch_id``, so a replayed batch overwrites its own rows.
+    a delivery log beside the output (``<out>/_deliveries``), partitioned by
+    UTC arrival day so a batch lists only the days its horizon touches.
+    Output and log are written per ``batch_id``, so a replayed batch
+    overwrites its own rows.
     Everything runs in Spark SQL; no Python runs per value.
     """
     writer = feed.writeStream.foreachBatch(
