@@ -67,3 +67,31 @@ def merge_passes(passes: DataFrame, messages: DataFrame) -> DataFrame:
         stored = stored.withColumn("source", F.lit("table"))
     fresh = new_feed_passes(passes, messages, next_pass_id(passes))
     return stored.unionByName(fresh)
+
+
+def land_messages(messages: DataFrame, pass_table: str, quarantine: str) -> None:
+    """Write valid feed passes to the pass table at ``pass_table``
+    (partitioned by ``date``) and rejected messages, with their reason and raw
+    value, to ``quarantine``. Rows already landed (same message_id) are not
+    written again, so a rerun over the same input adds nothing."""
+    from roadlens.sources.sinks import append_new
+    parsed = parse_feed(messages, keep=["message_id", "arrival_time", "value"])
+    valid = parsed_where(parsed, is_valid).select(
+        *[c for c in PARSED_COLUMNS if c != "reject_reason"])
+    rejected = parsed_where(parsed, lambda r: ~is_valid(r)).select(
+        "message_id", "arrival_time", "value", "reject_reason")
+    append_new(valid, pass_table, ["message_id"], ["date"])
+    append_new(rejected, quarantine, ["message_id"])
+
+
+def merge_into_table(spark, pass_table: str, messages: DataFrame) -> None:
+    """Append to the day-partitioned pass table at ``pass_table`` the feed
+    passes whose natural key it lacks (see ``new_feed_passes``).
+
+    New rows go into new files of the ``date`` partitions that gain rows;
+    no other partition is touched, and a rerun finds nothing to add.
+    """
+    from roadlens.sources.tables import PASS_COLUMNS
+    stored = spark.read.parquet(pass_table)
+    fresh = new_feed_passes(stored, messages, next_pass_id(stored)).select(*PASS_COLUMNS)
+    fresh.write.mode("append").partitionBy("date").parquet(pass_table)

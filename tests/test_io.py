@@ -110,3 +110,35 @@ def test_stream_batches_replace_their_jdbc_rows(spark, data_root, scratch_dir):
     SJ.run_to_end(q)
     live = spark.read.jdbc(url, "live_state", properties=PROPS)
     assert live.agg(F.sum("car_count")).first()[0] == rows.count()
+
+
+def test_land_messages_twice_adds_nothing(spark, data_root, scratch_dir):
+    msgs = Tables(spark, os.path.join(data_root, "sf0.001")).messages
+    passes, quarantine = f"{scratch_dir}/passes", f"{scratch_dir}/quarantine"
+    ingest.land_messages(msgs, passes, quarantine)
+    ingest.land_messages(msgs, passes, quarantine)
+    parsed = ingest.ingest_pass_messages(msgs)
+    assert spark.read.parquet(passes).count() == parsed.where("reject_reason IS NULL").count()
+    q = spark.read.parquet(quarantine)
+    assert q.count() == parsed.where("reject_reason IS NOT NULL").count()
+    assert q.where("value IS NULL OR reject_reason IS NULL").count() == 0
+
+
+def test_merge_into_table_touches_only_gaining_days(spark, data_root, scratch_dir):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    table = f"{scratch_dir}/passes"
+    t.passes.write.partitionBy("date").parquet(table)
+    before = {d: len(os.listdir(os.path.join(table, d))) for d in os.listdir(table)
+              if d.startswith("date=")}
+    ingest.merge_into_table(spark, table, t.messages)
+    merged = spark.read.parquet(table)
+    want = ingest.merge_passes(t.passes, t.messages)
+    assert merged.select("pass_id").distinct().count() == \
+        want.select("pass_id").distinct().count()
+    ingest.merge_into_table(spark, table, t.messages)
+    assert spark.read.parquet(table).count() == merged.count()
+    fresh_days = {f"date={r.date}" for r in want.where("source = 'feed'").select("date")
+                  .distinct().collect()}
+    for d, n in before.items():
+        if d not in fresh_days:
+            assert len(os.listdir(os.path.join(table, d))) == n
