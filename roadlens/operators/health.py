@@ -8,7 +8,7 @@ registered are ignored; silent monitors are left out unless asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.common import DateLike, in_dates, unique_passes
@@ -127,3 +127,20 @@ def camera_silent_days(passes: DataFrame, registry: DataFrame, start: DateLike =
     expected = monitor_days.join(distinct_registry(registry), "monitor_id")
     return expected.join(camera_days, ["date", "monitor_id", "camera_id"], "left_anti") \
         .select("date", "monitor_id", "camera_id")
+
+
+def camera_outage_spans(passes: DataFrame, registry: DataFrame, start: DateLike = None,
+                        end: DateLike = None) -> DataFrame:
+    """Maximal runs of consecutive calendar days on which a registered camera
+    recorded nothing while its monitor reported: first and last day and the
+    run's length. A day on which the monitor did not report ends a run.
+
+    Days minus their rank within the camera are constant along a run; the
+    window runs per camera over its silent days only.
+    """
+    silent = camera_silent_days(passes, registry, start, end)
+    w = Window.partitionBy("monitor_id", "camera_id").orderBy("date")
+    runs = silent.withColumn("_run", F.date_sub("date", F.row_number().over(w)))
+    return runs.groupBy("monitor_id", "camera_id", "_run").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+        F.count(F.lit(1)).alias("days")).drop("_run")

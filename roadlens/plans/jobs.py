@@ -172,6 +172,11 @@ def camera_silent_days(spark: SparkSession, base: str) -> DataFrame:
     return health.camera_silent_days(t.passes, t.registry)
 
 
+def camera_outage_spans(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return health.camera_outage_spans(t.passes, t.registry)
+
+
 # --- data quality ----------------------------------------------------------
 
 def duplicate_pass_report(spark: SparkSession, base: str) -> DataFrame:

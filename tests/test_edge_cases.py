@@ -191,3 +191,11 @@ def test_distinct_cars_at_monitors(spark):
     cars = {r.car for r in matching.distinct_cars(edge_passes(spark), DAY, DAY,
                                                   ["0002", "0003"]).collect()}
     assert cars == {"A", "B"}
+
+
+def test_camera_outage_spans(spark):
+    extra = [(10, "0002", "00022", "C", "2024-01-03 07:00:00", 80, "2", "02")]
+    rows = health.camera_outage_spans(edge_passes(spark, extra), edge_registry(spark)).collect()
+    got = {(r.monitor_id, r.camera_id): (str(r.first_day), str(r.last_day), r.days) for r in rows}
+    assert got == {("0002", "00022"): ("2024-01-01", "2024-01-01", 1),
+                   ("0002", "00021"): ("2024-01-02", "2024-01-03", 2)}
