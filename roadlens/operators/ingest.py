@@ -1,5 +1,6 @@
-"""The raw feed as typed passes: parsing with a reject reason, lateness of
-deliveries, and merging new feed passes into the pass table."""
+"""The raw feed as typed passes: parsing with a reject reason, producer
+retries, lateness of deliveries, feed quality per day, landing, and merging
+new feed passes into the pass table."""
 
 from __future__ import annotations
 
@@ -7,12 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.functions.feed import is_valid, parse_feed, parsed_where
+from roadlens.functions.feed import (BAD_TIME, FIELD_COUNT, NO_MONITOR, is_valid, parse_feed,
+                                     parsed_where)
 from roadlens.operators.common import unique_passes
+from roadlens.sources.sinks import append_new
+from roadlens.sources.tables import PASS_COLUMNS
 
 PARSED_COLUMNS = ["message_id", "date", "monitor_id", "camera_id", "car", "action_time",
                   "speed", "road_id", "area_id", "reject_reason"]
 NATURAL_KEY = ["monitor_id", "camera_id", "car", "action_time"]
+DELIVERY_COLUMNS = ["message_id", "arrival_time", "value"]
+
+
+def retry_copies(batch: DataFrame, earlier: DataFrame, horizon_seconds: int) -> DataFrame:
+    """Rows of ``batch`` that repeat, byte for byte, the value of a delivery
+    in ``earlier`` with a smaller message_id whose arrival is at most
+    ``horizon_seconds`` away.
+
+    The join key is (hash of value, value, arrival bucket as wide as the
+    horizon); ``earlier`` is copied to the neighbouring buckets and the exact
+    test runs after the join, so work grows with the deliveries of one value
+    inside one horizon, never with all deliveries of a frequent value.
+    """
+    def bucket(c):
+        return F.floor(F.unix_seconds(c) / F.lit(horizon_seconds))
+    left = batch.select(*DELIVERY_COLUMNS, F.xxhash64("value").alias("_h"),
+                        bucket(F.col("arrival_time")).alias("_b"))
+    right = earlier.select(F.xxhash64("value").alias("_h"), F.col("value").alias("_v"),
+                           F.col("message_id").alias("_mid"), F.col("arrival_time").alias("_at"),
+                           F.explode(F.sequence(bucket(F.col("arrival_time")) - 1,
+                                                bucket(F.col("arrival_time")) + 1)).alias("_b"))
+    cond = ((left["_h"] == right["_h"]) & (left["_b"] == right["_b"])
+            & (left["value"] == right["_v"]) & (right["_mid"] < left["message_id"])
+            & (F.abs(F.unix_seconds(left["arrival_time"]) - F.unix_seconds(right["_at"]))
+               <= horizon_seconds))
+    return left.join(right, cond, "left_semi").select(*DELIVERY_COLUMNS)
 
 
 def ingest_pass_messages(messages: DataFrame) -> DataFrame:
@@ -74,7 +104,6 @@ def land_messages(messages: DataFrame, pass_table: str, quarantine: str) -> None
     (partitioned by ``date``) and rejected messages, with their reason and raw
     value, to ``quarantine``. Rows already landed (same message_id) are not
     written again, so a rerun over the same input adds nothing."""
-    from roadlens.sources.sinks import append_new
     parsed = parse_feed(messages, keep=["message_id", "arrival_time", "value"])
     valid = parsed_where(parsed, is_valid).select(
         *[c for c in PARSED_COLUMNS if c != "reject_reason"])
@@ -91,7 +120,25 @@ def merge_into_table(spark, pass_table: str, messages: DataFrame) -> None:
     New rows go into new files of the ``date`` partitions that gain rows;
     no other partition is touched, and a rerun finds nothing to add.
     """
-    from roadlens.sources.tables import PASS_COLUMNS
     stored = spark.read.parquet(pass_table)
     fresh = new_feed_passes(stored, messages, next_pass_id(stored)).select(*PASS_COLUMNS)
     fresh.write.mode("append").partitionBy("date").parquet(pass_table)
+
+
+def feed_quality_by_day(messages: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of arrival: deliveries, valid ones, each reject reason, and
+    producer retries (deliveries repeating an earlier delivery's value, byte
+    for byte, at most ``horizon_seconds`` apart)."""
+    retries = retry_copies(messages, messages, horizon_seconds) \
+        .select("message_id", F.lit(True).alias("_retry"))
+    parsed = parse_feed(messages, keep=["message_id", "arrival_time"]) \
+        .select("message_id", "arrival_time", "reject_reason")
+    rows = parsed.join(retries, "message_id", "left")
+    reason = F.col("reject_reason")
+    return rows.groupBy(TC.utc_date(F.col("arrival_time")).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(reason.isNull()).alias("valid"),
+        F.count_if(reason == FIELD_COUNT).alias("field_count"),
+        F.count_if(reason == BAD_TIME).alias("bad_time"),
+        F.count_if(reason == NO_MONITOR).alias("no_monitor"),
+        F.count_if(F.col("_retry").isNotNull()).alias("retries"))

@@ -304,6 +304,10 @@ def late_message_counts(spark: SparkSession, base: str) -> DataFrame:
     return ingest.late_message_counts(_t(spark, base).messages)
 
 
+def feed_quality_by_day(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.feed_quality_by_day(_t(spark, base).messages)
+
+
 def merge_passes(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ingest.merge_passes(t.passes, t.messages)

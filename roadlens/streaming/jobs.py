@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
 from roadlens.functions.feed import is_valid, parse_feed, parsed_where
-from roadlens.operators.ingest import PARSED_COLUMNS
+from roadlens.operators.ingest import DELIVERY_COLUMNS, PARSED_COLUMNS, retry_copies
 from roadlens.sources.sinks import path_exists, replace_jdbc_batch
 
 SPEED_LIMIT = 120
@@ -177,34 +177,6 @@ def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
 
 # --- producer retries -------------------------------------------------------
 
-DELIVERY_COLUMNS = ["message_id", "arrival_time", "value"]
-
-
-def retry_copies(batch: DataFrame, earlier: DataFrame, horizon_seconds: int) -> DataFrame:
-    """Rows of ``batch`` that repeat, byte for byte, the value of a delivery
-    in ``earlier`` with a smaller message_id whose arrival is at most
-    ``horizon_seconds`` away.
-
-    The join key is (hash of value, value, arrival bucket as wide as the
-    horizon); ``earlier`` is copied to the neighbouring buckets and the exact
-    test runs after the join, so work grows with the deliveries of one value
-    inside one horizon, never with all deliveries of a frequent value.
-    """
-    def bucket(c):
-        return F.floor(F.unix_seconds(c) / F.lit(horizon_seconds))
-    left = batch.select(*DELIVERY_COLUMNS, F.xxhash64("value").alias("_h"),
-                        bucket(F.col("arrival_time")).alias("_b"))
-    right = earlier.select(F.xxhash64("value").alias("_h"), F.col("value").alias("_v"),
-                           F.col("message_id").alias("_mid"), F.col("arrival_time").alias("_at"),
-                           F.explode(F.sequence(bucket(F.col("arrival_time")) - 1,
-                                                bucket(F.col("arrival_time")) + 1)).alias("_b"))
-    cond = ((left["_h"] == right["_h"]) & (left["_b"] == right["_b"])
-            & (left["value"] == right["_v"]) & (right["_mid"] < left["message_id"])
-            & (F.abs(F.unix_seconds(left["arrival_time"]) - F.unix_seconds(right["_at"]))
-               <= horizon_seconds))
-    return left.join(right, cond, "left_semi").select(*DELIVERY_COLUMNS)
-
-
 def _dedup_writer(out: str, log: str, horizon_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
