@@ -140,19 +140,23 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
         scoped = p.join(F.broadcast(day_df), "date") if days else p.where(F.lit(False)) \
             .withColumn("task_id", F.lit(None).cast("long"))
     pos = sequence_positions(scoped.drop("date"), keys=("task_id", "car"))
-    on_route = pos.join(F.broadcast(route_df), "task_id") \
-        .where(F.array_contains("route", F.col("monitor_id")))
+    if len(live) == 1:
+        with_route = pos.withColumn("route", F.array(*[F.lit(m) for m in live[0].route]))
+    else:
+        with_route = pos.join(F.broadcast(route_df), "task_id")
+    on_route = with_route.where(F.array_contains("route", F.col("monitor_id")))
     js = F.filter(F.sequence(F.lit(0), F.size("route") - 1),
                   lambda j: F.element_at("route", j + 1) == F.col("monitor_id"))
     votes = on_route.select("task_id", "car", "pos", F.explode(js).alias("j"))
     masks = votes.groupBy("task_id", "car", (F.col("pos") - F.col("j")).alias("start")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, j)")).alias("mask"))
     runs = masks.select("task_id", F.expr("bit_count((~mask & (mask + 1)) - 1)").alias("run"))
-    per_run = runs.groupBy("task_id", "run").agg(F.count(F.lit(1)).alias("n"))
-    counted = steps.join(per_run, (steps["task_id"] == per_run["task_id"])
-                         & (per_run["run"] >= steps["step"]), "left") \
-        .groupBy(steps["task_id"], steps["route"], steps["step"]) \
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("occurrences"))
+    per_run = runs.where(F.col("run") > 0).groupBy("task_id", "run") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    per_step = per_run.select("task_id", "n", F.explode(F.sequence(F.lit(1), F.col("run")))
+                              .alias("step")).groupBy("task_id", "step").agg(F.sum("n").alias("n"))
+    counted = steps.join(per_step, ["task_id", "step"], "left").select(
+        "task_id", "route", "step", F.coalesce("n", F.lit(0)).cast("long").alias("occurrences"))
     return counted.select("task_id", F.col("step").cast("int").alias("step"),
                           F.array_join(F.slice("route", 1, F.col("step")), ",")
                           .alias("route_prefix"), "occurrences")

@@ -26,7 +26,7 @@ def base(data_root):
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
 def test_no_python_and_no_cartesian(spark, base, name):
     text = plan(getattr(jobs, name)(spark, base))
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
