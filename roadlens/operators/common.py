@@ -93,8 +93,9 @@ def task_parameters(tasks: DataFrame) -> DataFrame:
 def load_task(tasks: DataFrame, task_id: int) -> dict:
     """The parsed parameters of one task, as a Python dict.
 
-    The one row is fetched with a pushed-down ``task_id`` filter; this is the
-    only value any batch job brings to the driver.
+    The one row is fetched with a pushed-down ``task_id`` filter; task
+    parameters (and single scalars such as a maximum id) are the only values
+    batch jobs bring to the driver.
     """
     rows = task_parameters(tasks.where(F.col("task_id") == F.lit(task_id))).limit(2).collect()
     if not rows:

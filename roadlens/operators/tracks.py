@@ -14,6 +14,8 @@ hash-partition evenly however hot a plate is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,10 +94,10 @@ MAX_ROUTE = 62
 
 def route_table(spark, start: DateLike, end: DateLike, route: list[str],
                 task_id: int = 0) -> DataFrame:
-    """A one-row route table for ``route_prefix_table``."""
-    import datetime as dt
-    as_date = (lambda v: v if isinstance(v, dt.date) or v is None
-               else dt.date.fromisoformat(str(v)))
+    """A one-row route table for ``route_prefix_table``; an open end of the
+    date range reads as unbounded."""
+    def as_date(v):
+        return v if v is None or isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
     return spark.createDataFrame(
         [(task_id, as_date(start), as_date(end), list(route))],
         "task_id bigint, start_date date, end_date date, route array<string>")
@@ -106,7 +108,8 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
     one row per step i = 1..k with ``occurrences``, the number of positions
     in the vehicle tracks of that date range where route[0:i] occurs as
     consecutive monitors (overlaps counted; zero counts kept). Routes longer
-    than 62 monitors are left out.
+    than 62 monitors are left out; a single route may leave either end of its
+    range open, several routes need both ends.
 
     All routes run in one plan. Route rows are task parameters, a handful of
     rows, so they are read to the driver: their overall date span becomes a
@@ -120,20 +123,21 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
     """
     spark = passes.sparkSession
     rows = [r for r in routes.select(*ROUTE_COLUMNS).collect()
-            if r.route and 1 <= len(r.route) <= MAX_ROUTE
-            and r.start_date is not None and r.end_date is not None]
+            if r.route and 1 <= len(r.route) <= MAX_ROUTE]
+    if len(rows) > 1:
+        rows = [r for r in rows if r.start_date is not None and r.end_date is not None]
     route_df = spark.createDataFrame([(r.task_id, list(r.route)) for r in rows],
                                      "task_id bigint, route array<string>")
     steps = route_df.select("task_id", "route",
                             F.explode(F.sequence(F.lit(1), F.size("route"))).alias("step"))
-    live = [r for r in rows if r.start_date <= r.end_date]
-    p = track_passes(passes, min((r.start_date for r in live), default=None),
-                     max((r.end_date for r in live), default=None), "date")
+    live = [r for r in rows if r.start_date is None or r.end_date is None
+            or r.start_date <= r.end_date]
     if len(live) == 1:
-        scoped = p.where(F.col("date").between(live[0].start_date, live[0].end_date)) \
+        scoped = track_passes(passes, live[0].start_date, live[0].end_date, "date") \
             .withColumn("task_id", F.lit(live[0].task_id).cast("long"))
     else:
-        import datetime as dt
+        p = track_passes(passes, min((r.start_date for r in live), default=None),
+                         max((r.end_date for r in live), default=None), "date")
         days = [(r.task_id, r.start_date + dt.timedelta(days=i)) for r in live
                 for i in range((r.end_date - r.start_date).days + 1)]
         day_df = spark.createDataFrame(days, "task_id bigint, date date")

@@ -199,3 +199,9 @@ def test_camera_outage_spans(spark):
     got = {(r.monitor_id, r.camera_id): (str(r.first_day), str(r.last_day), r.days) for r in rows}
     assert got == {("0002", "00022"): ("2024-01-01", "2024-01-01", 1),
                    ("0002", "00021"): ("2024-01-02", "2024-01-03", 2)}
+
+
+def test_route_counts_over_the_whole_table(spark):
+    counts = [r.occurrences for r in tracks.route_prefix_counts(
+        edge_passes(spark), None, None, ["0002", "0004"]).orderBy("step").collect()]
+    assert counts == [3, 1]
