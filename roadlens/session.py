@@ -7,6 +7,8 @@ and stream outputs live under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
@@ -39,14 +41,20 @@ def build_session(master: str | None = None, app_name: str = "roadlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; fails if it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    When it is unset, a session running in local mode (one machine, as in
+    tests) gets a new temporary folder; any other session fails, since
+    executors on other machines could not reach a local folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that keep state or stage "
+                "tables need a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadlens-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that keep state or stage "
-            "tables need a folder every executor can reach")
     return root.rstrip("/")
 
 

@@ -205,3 +205,12 @@ def test_route_counts_over_the_whole_table(spark):
     counts = [r.occurrences for r in tracks.route_prefix_counts(
         edge_passes(spark), None, None, ["0002", "0004"]).orderBy("step").collect()]
     assert counts == [3, 1]
+
+
+def test_bounded_broadcast_declines_large_tables(spark):
+    from roadlens.operators.common import bounded_broadcast
+    small = spark.range(3)
+    big = spark.range(10)
+    assert "broadcast" in bounded_broadcast(small, 5)._jdf.queryExecution().logical() \
+        .toString().lower()
+    assert bounded_broadcast(big, 5) is big
