@@ -48,3 +48,21 @@ def pack_sorted(keys_counts: Column) -> Column:
     ordered = F.sort_array(keys_counts)
     return F.array_join(F.transform(ordered, lambda s: entry(s.getField("k"), s.getField("n"))),
                         ENTRY_SEP)
+
+
+def packed_value(packed: Column, key: str) -> Column:
+    """The weight of ``key`` in a packed text (summed if it repeats), NULL if
+    the key is absent."""
+    matching = F.filter(tokens(packed), lambda t: token_key(t) == F.lit(key))
+    return F.when(F.size(matching) > 0,
+                  F.aggregate(matching, F.lit(0).cast("long"),
+                              lambda acc, t: acc + token_weight(t)))
+
+
+def with_packed_value(packed: Column, key: str, value: Column) -> Column:
+    """The packed text with the entry of ``key`` set to ``value``; a text
+    without that key is returned unchanged (entries are replaced, never
+    added)."""
+    rewritten = F.transform(tokens(packed), lambda t: F.when(
+        token_key(t) == F.lit(key), entry(F.lit(key), value)).otherwise(t))
+    return F.array_join(rewritten, ENTRY_SEP)

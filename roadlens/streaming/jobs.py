@@ -49,8 +49,9 @@ def counted_passes(feed: DataFrame) -> DataFrame:
 
 # --- windowed totals per monitor -------------------------------------------
 
-def _window_partials(batch: DataFrame, length: int, slide: int) -> DataFrame:
-    w = F.window("action_time", f"{length} seconds", f"{slide} seconds")
+def _window_partials(batch: DataFrame, length: int, slide: int,
+                     time_column: str = "action_time") -> DataFrame:
+    w = F.window(time_column, f"{length} seconds", f"{slide} seconds")
     return batch.groupBy(w.alias("w"), "monitor_id").agg(
         F.count(F.lit(1)).alias("car_count"), F.sum("speed").cast("long").alias("speed_sum")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -73,17 +74,19 @@ def _batch_writer(out: str | None, build, jdbc: dict | None = None):
 
 def start_window_totals(feed: DataFrame, out: str | None, checkpoint: str, length: int = 5,
                         slide: int | None = None, available_now: bool = False,
-                        processing_time: str | None = "5 seconds", jdbc: dict | None = None):
+                        processing_time: str | None = "5 seconds", jdbc: dict | None = None,
+                        time_column: str = "action_time"):
     """Per micro-batch, speed sum and pass count per monitor and window of
     ``length`` seconds starting every ``slide`` seconds (epoch aligned),
     written to ``out/batch_id=N`` (the roadrealtimeanalyze table) and, with
     ``jdbc={"url": ..., "table": ..., "properties": {...}}``, to a relational
     table with a ``batch_id`` column; either way a replayed batch replaces
-    its own rows."""
+    its own rows. Windows follow ``action_time`` (when the photograph was
+    taken) unless ``time_column="arrival_time"`` asks for arrival windows."""
     slide = slide or length
     rows = counted_passes(feed)
     writer = rows.writeStream.foreachBatch(
-        _batch_writer(out, lambda b: _window_partials(b, length, slide), jdbc))
+        _batch_writer(out, lambda b: _window_partials(b, length, slide, time_column), jdbc))
     return _start(writer, checkpoint, available_now, processing_time)
 
 

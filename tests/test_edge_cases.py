@@ -214,3 +214,24 @@ def test_bounded_broadcast_declines_large_tables(spark):
     assert "broadcast" in bounded_broadcast(small, 5)._jdf.queryExecution().logical() \
         .toString().lower()
     assert bounded_broadcast(big, 5) is big
+
+
+def test_packed_lookup_and_replace(spark):
+    from roadlens.functions import packing as PK
+    df = spark.createDataFrame([("0001=3|0002=1",), ("0002",), ("",)], "t string")
+    rows = df.select(PK.packed_value(F.col("t"), "0002").alias("v"),
+                     PK.packed_value(F.col("t"), "0009").alias("missing"),
+                     PK.with_packed_value(F.col("t"), "0002", F.lit(7)).alias("r")).collect()
+    assert [(r.v, r.missing, r.r) for r in rows] == [
+        (1, None, "0001=3|0002=7"), (1, None, "0002=7"), (None, None, "")]
+
+
+def test_windows_by_arrival_time(spark):
+    from fixtures import EDGE_ROWS, feed_line, messages
+    from roadlens.streaming import jobs as SJ
+    lines = [feed_line(r) for r in EDGE_ROWS[:3]]
+    msgs = messages(spark, lines, ["2024-01-05 00:00:01", "2024-01-05 00:00:02",
+                                   "2024-01-05 00:00:09"])
+    rows = SJ._window_partials(SJ.counted_passes(msgs), 5, 5, "arrival_time").collect()
+    assert sorted((str(r.window_start), r.car_count) for r in rows) == [
+        ("2024-01-05 00:00:00", 1), ("2024-01-05 00:00:00", 1), ("2024-01-05 00:00:05", 1)]
