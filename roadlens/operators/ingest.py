@@ -71,7 +71,14 @@ def new_feed_passes(passes: DataFrame, messages: DataFrame, first_new_id: int) -
     equals NULL) is in no stored pass: the earliest delivery of each, with
     ``pass_id = first_new_id + message_id``, unique and above every stored id."""
     feed = valid_feed_passes(messages)
-    stored = passes.select(*NATURAL_KEY).distinct()
+    # Valid feed rows always have an action_time, a part of the key, so only
+    # stored passes inside the feed's time span can match; the span becomes a
+    # filter pushed into the scan of the stored table.
+    span = feed.agg(F.min("action_time").alias("lo"), F.max("action_time").alias("hi")).first()
+    stored = passes.select(*NATURAL_KEY)
+    if span.lo is not None:
+        stored = stored.where(F.col("action_time").between(F.lit(span.lo), F.lit(span.hi)))
+    stored = stored.distinct()
     cond = [feed[c].eqNullSafe(stored[c]) for c in NATURAL_KEY]
     fresh = feed.join(stored, cond, "left_anti")
     first = fresh.groupBy(*[F.col(c) for c in NATURAL_KEY]).agg(

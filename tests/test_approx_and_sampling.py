@@ -87,3 +87,19 @@ def test_merge_passes_laws(tables):
     assert again.where("source = 'feed'").count() == fresh.count()
     assert again.count() == merged.count()
     merged.unpersist()
+
+
+def test_merge_adds_exactly_the_missing_keys(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    key = ingest.NATURAL_KEY
+    stored = {tuple(r) for r in t.passes.select(*key).collect()}
+    feed = ingest.ingest_pass_messages(t.messages).where("reject_reason IS NULL").collect()
+    first = {}
+    for r in sorted(feed, key=lambda r: r.message_id):
+        k = tuple(r[c] for c in key)
+        if k not in stored and k not in first:
+            first[k] = r
+    fresh = ingest.merge_passes(t.passes, t.messages).where("source = 'feed'").collect()
+    got = {tuple(r[c] for c in key): (r.date, r.speed, r.road_id, r.area_id) for r in fresh}
+    want = {k: (r.date, r.speed, r.road_id, r.area_id) for k, r in first.items()}
+    assert got == want
