@@ -195,17 +195,29 @@ def task_outputs(tables: Tables, task_id: int, out_dir: str,
     raise TaskError(f"task {task_id} has unknown type {kind}")
 
 
+def _written_rows(spark: SparkSession, out: Output, task_id: int) -> int:
+    """Rows of an output as stored, read back from where it was written."""
+    if out.kind == "text":
+        return spark.read.text(out.target).count()
+    if out.kind == "table":
+        return spark.table(out.target.partition("@")[0]).count()
+    return spark.read.parquet(out.target).where(F.col("task_id") == F.lit(task_id)).count()
+
+
 def run_task(spark: SparkSession, tables: Tables, task_id: int, out_dir: str,
              result_database: str = "result") -> DataFrame:
     """Run the analysis a task names and write its outputs.
 
-    Returns one row per output written: (task_id, task_type, output, target).
+    Returns one row per output written: (task_id, task_type, output, target,
+    rows), ``rows`` being read back from the written output (for the
+    appended result tables, the rows tagged with this task).
     """
     outs = task_outputs(tables, task_id, out_dir, result_database)
     kind = tables.tasks.where(F.col("task_id") == F.lit(task_id)).select("task_type") \
         .first()["task_type"]
+    log = []
     for out in outs:
         _write(out)
+        log.append((task_id, kind, out.name, out.target, _written_rows(spark, out, task_id)))
     return spark.createDataFrame(
-        [(task_id, kind, o.name, o.target) for o in outs],
-        "task_id bigint, task_type string, output string, target string")
+        log, "task_id bigint, task_type string, output string, target string, rows bigint")

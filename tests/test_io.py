@@ -142,3 +142,28 @@ def test_merge_into_table_touches_only_gaining_days(spark, data_root, scratch_di
     for d, n in before.items():
         if d not in fresh_days:
             assert len(os.listdir(os.path.join(table, d))) == n
+
+
+@pytest.mark.parametrize("task_type", ["areaTopRoad", "oneStepConvert", "withTheCar",
+                                       "extractCar", "carTrack"])
+def test_run_task_for_every_type(spark, data_root, scratch_dir, task_type):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    usable = tables.tasks.where(F.col("task_type") == task_type) \
+        .where("task_params LIKE '%startDate%' AND task_params LIKE '%endDate%'")
+    task_id = usable.select(F.min("task_id")).first()[0]
+    try:
+        out = TK.run_task(spark, tables, task_id, f"{scratch_dir}/out", "result_types").collect()
+    except TK.TaskError as err:
+        pytest.skip(f"task {task_id} lacks a parameter its analysis needs: {err}")
+    assert out and all(r.task_type == task_type for r in out)
+    for r in out:
+        if "@" not in r.target and not r.target.startswith("result_types."):
+            assert os.path.isdir(r.target), r.target
+
+
+def test_run_task_log_counts_what_was_written(spark, data_root, scratch_dir):
+    tables = Tables(spark, os.path.join(data_root, "sf0.001"))
+    log = {r.output: r.rows for r in
+           TK.run_task(spark, tables, 1007, f"{scratch_dir}/out", "result_log").collect()}
+    want = TK.area_top_roads(tables, 1007).count()
+    assert log == {"area_top_roads": want, "areaTop3Road": want}
