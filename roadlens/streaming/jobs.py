@@ -248,7 +248,9 @@ def start_dedup(feed: DataFrame, out: str, checkpoint: str, horizon_seconds: int
     a delivery log beside the output (``<out>/_deliveries``), partitioned by
     UTC arrival day so a batch lists only the days its horizon touches.
     Output and log are written per ``batch_id``, so a replayed batch
-    overwrites its own rows.
+    overwrites its own rows. Across batches the result is exact when
+    deliveries reach the stream in message_id order, as they do when ids are
+    assigned on arrival; inside a batch any order is handled.
     Everything runs in Spark SQL; no Python runs per value.
     """
     writer = feed.writeStream.foreachBatch(
