@@ -43,3 +43,14 @@ def test_district_join_broadcasts(spark, base):
 def test_projection_is_pruned(spark, base):
     text = plan(jobs.monitor_flow(spark, base))
     assert "ReadSchema: struct<pass_id:bigint,monitor_id:string>" in text
+
+
+@pytest.mark.parametrize("name", ["area_top_roads", "route_conversion", "route_prefix_counts",
+                                  "monitor_state_report", "area_time_matches",
+                                  "cars_in_both_zones", "passes_at_monitors",
+                                  "sample_cars_by_hour", "sampled_car_details"])
+def test_task_date_range_reaches_the_scan(spark, base, name):
+    text = plan(getattr(jobs, name)(spark, base))
+    scans = [line for line in text.splitlines() if "monitor_flow_action" in line]
+    assert scans and all("GreaterThanOrEqual(date," in line and "LessThanOrEqual(date," in line
+                         for line in scans), scans
