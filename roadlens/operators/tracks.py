@@ -195,6 +195,33 @@ def route_conversion(passes: DataFrame, start: DateLike, end: DateLike,
     return conversion_rates(route_prefix_table(passes, routes)).select("route_prefix", "rate")
 
 
+def route_travel_times(passes: DataFrame, start: DateLike, end: DateLike,
+                       route: list[str]) -> DataFrame:
+    """For each step i of a route (route[i-1] to route[i]): the transitions,
+    i.e. consecutive passes of one car going from the first monitor straight
+    to the second, and the minimum, mean and maximum seconds they took.
+    Steps without transitions keep a row with 0 and NULL times."""
+    if len(route) < 2:
+        raise ValueError("a route needs at least two monitors")
+    spark = passes.sparkSession
+    steps = F.broadcast(spark.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(zip(route, route[1:]), start=1)],
+        "step int, from_monitor string, to_monitor string"))
+    seq = sequence_positions(track_passes(passes, start, end),
+                             carry=("monitor_id", "action_time"))
+    moves = seq.where(F.col("prev_monitor_id").isin(list(set(route[:-1])))
+                      & F.col("monitor_id").isin(list(set(route[1:])))).select(
+        F.col("prev_monitor_id").alias("from_monitor"), F.col("monitor_id").alias("to_monitor"),
+        (F.unix_seconds("action_time") - F.unix_seconds("prev_action_time")).alias("gap"))
+    per_step = moves.join(steps, ["from_monitor", "to_monitor"]).groupBy("step").agg(
+        F.count(F.lit(1)).alias("transitions"), F.min("gap").alias("min_seconds"),
+        F.avg("gap").alias("avg_seconds"), F.max("gap").alias("max_seconds"))
+    return steps.join(per_step, "step", "left").select(
+        "step", "from_monitor", "to_monitor",
+        F.coalesce("transitions", F.lit(0)).cast("long").alias("transitions"),
+        F.col("min_seconds").cast("long"), "avg_seconds", F.col("max_seconds").cast("long"))
+
+
 def _ordered_monitors(group_cols: list[str], p: DataFrame,
                       chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Per group, the monitors of its passes ordered by (action_time, pass_id).

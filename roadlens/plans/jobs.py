@@ -250,6 +250,12 @@ def route_conversion(spark: SparkSession, base: str) -> DataFrame:
     return TK.route_conversion(t, _task(t, TK.ONE_STEP_CONVERT, "start_date", "end_date", "route"))
 
 
+def route_travel_times(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return TK.route_travel_times(
+        t, _task(t, TK.ONE_STEP_CONVERT, "start_date", "end_date", "route"))
+
+
 def route_conversion_all_tasks(spark: SparkSession, base: str) -> DataFrame:
     return TK.route_conversion_all_tasks(_t(spark, base))
 

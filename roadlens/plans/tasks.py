@@ -46,6 +46,12 @@ def route_prefix_counts(tables: Tables, task_id: int) -> DataFrame:
     return tracks.route_prefix_counts(tables.passes, start, end, route)
 
 
+def route_travel_times(tables: Tables, task_id: int) -> DataFrame:
+    task = load_task(tables.tasks, task_id)
+    start, end, route = require(task, "start_date", "end_date", "route")
+    return tracks.route_travel_times(tables.passes, start, end, route)
+
+
 def route_conversion_all_tasks(tables: Tables) -> DataFrame:
     """Route conversion rates of every route-conversion task with a date
     range and a route, computed together in one plan; other tasks are

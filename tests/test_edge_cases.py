@@ -235,3 +235,10 @@ def test_windows_by_arrival_time(spark):
     rows = SJ._window_partials(SJ.counted_passes(msgs), 5, 5, "arrival_time").collect()
     assert sorted((str(r.window_start), r.car_count) for r in rows) == [
         ("2024-01-05 00:00:00", 1), ("2024-01-05 00:00:00", 1), ("2024-01-05 00:00:05", 1)]
+
+
+def test_route_travel_times(spark):
+    rows = tracks.route_travel_times(edge_passes(spark), DAY, DAY,
+                                     ["0001", "0002", "0003", "0009"]).orderBy("step").collect()
+    got = [(r.step, r.transitions, r.min_seconds, r.avg_seconds, r.max_seconds) for r in rows]
+    assert got == [(1, 2, 3415, 3507.5, 3600), (2, 1, 1, 1.0, 1), (3, 0, None, None, None)]
