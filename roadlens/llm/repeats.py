@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from roadlens.llm.frames import id_and_text
 
@@ -111,7 +111,13 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text around repeated anchors: its windows, dealt by the bytes that all windows of a side share."""
+    """Pieces of text around repeated anchors, each with the windows of one side.
+
+    ``deal`` is a hash of the bytes that all windows of the side share, so equal
+    windows have equal ``deal``; ``piece_id`` is a hash of the whole piece.
+    """
+    types = [pa.int64()] * 5
+    names = ["deal", "piece_id", "doc_id", "start", "size"]
     for batch in batches:
         out: list[tuple] = []
         for doc, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -121,21 +127,25 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for low, high in SIDES:
                     a, b = max(low, near), min(high, far)
                     if a <= b:
-                        shared = raw[at - low:at + THRESHOLD - high]
+                        shared = raw[at - low:at - high + THRESHOLD]
                         piece = raw[at - b:at - a + THRESHOLD]
-                        out.append((xxh64_intdigest(shared) - 2**63, xxh3_128_digest(piece), doc,
-                                    at - b, piece))
-            if len(out) > 20_000:
-                yield _context_batch(out)
-                out = []
+                        out.append((xxh64_intdigest(shared) - 2**63, xxh64_intdigest(piece, 1) - 2**63,
+                                    doc, at - b, len(piece)))
         if out:
-            yield _context_batch(out)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
 
-def _context_batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                      ["deal", "piece_id", "doc_id", "start", "piece"])
+def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the pieces asked for in each document."""
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    for batch in batches:
+        out = []
+        for doc, text, asked in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            raw = text.encode()
+            out += [(x["deal"], doc, x["start"], raw[x["start"]:x["start"] + x["size"]]) for x in asked]
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                                             ["deal", "doc_id", "start", "piece"])
 
 
 def same_start(pieces: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -265,15 +275,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     places = (anchors.join(twice, "anchor", "left_semi")
               .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     contexts = texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _context_rows, "deal long, piece_id binary, doc_id long, start long, piece binary")
-    origin = F.struct("doc_id", "start")
-    pieces = contexts.groupBy("deal", "piece_id").agg(
-        F.min(origin).alias("origin"), F.min("piece").alias("piece"))
-    # A piece that occurs again is a repeat as a whole; pieces themselves can share windows.
-    again = (contexts.select("piece_id", "doc_id", "start", F.length("piece").alias("size"))
-             .join(pieces.select("piece_id", "origin"), "piece_id").where(origin != F.col("origin"))
+        _context_rows, "deal long, piece_id long, doc_id long, start long, size long")
+    place = F.struct("doc_id", "start", "size")
+    pieces = contexts.groupBy("deal", "piece_id").agg(F.min(place).alias("origin"))
+    # A piece that occurs again is a repeat as a whole.
+    again = (contexts.join(pieces, ["deal", "piece_id"]).where(place != F.col("origin"))
              .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
-    shared = (pieces.select("deal", "origin.doc_id", "origin.start", "piece")
+    # Different pieces can share windows if their middle is the same.
+    mixed = pieces.groupBy("deal").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("deal")
+    asked = (pieces.join(mixed, "deal", "left_semi").groupBy(F.col("origin.doc_id").alias("doc_id"))
+             .agg(F.collect_list(F.struct("deal", "origin.start", "origin.size")).alias("asked")))
+    shared = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
+              .mapInArrow(_piece_rows, "deal long, doc_id long, start long, piece binary")
               .repartition("deal").sortWithinPartitions("deal")
               .mapInArrow(_repeat_rows, "doc_id long, start long, end long"))
     return again.union(shared)
