@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from roadlens.llm.components import kept
 from roadlens.llm.frames import id_and_text
 
 THRESHOLD = 100           # bytes of a repeated string
@@ -30,6 +31,7 @@ REACH = THRESHOLD - ANCHOR            # farthest that a window starts before its
 SIDES = ((0, REACH // 2), (REACH // 2 + 1, REACH))   # windows that reach more to the right, or left
 CHUNK = 1 << 20           # bytes handled at once; also the places that fit below a hash
 OVERLAP = THRESHOLD - 1
+SORTED_BYTES = 1 << 17    # bytes of pieces sorted together, more if they belong together
 BYTE_HASH = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = np.random.default_rng(6).integers(1, 2**63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -114,10 +116,11 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Pieces of text around repeated anchors, each with the windows of one side.
 
     ``deal`` is a hash of the bytes that all windows of the side share, so equal
-    windows have equal ``deal``; ``piece_id`` is a hash of the whole piece.
+    windows have equal ``deal``; ``piece_id`` is a hash of the whole piece, and
+    ``place`` its start and, in the last eight bits, its size.
     """
-    types = [pa.int64()] * 5
-    names = ["deal", "piece_id", "doc_id", "start", "size"]
+    types = [pa.int64()] * 4
+    names = ["deal", "piece_id", "doc_id", "place"]
     for batch in batches:
         out: list[tuple] = []
         for doc, text, places in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -130,7 +133,7 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                         shared = raw[at - low:at - high + THRESHOLD]
                         piece = raw[at - b:at - a + THRESHOLD]
                         out.append((xxh64_intdigest(shared) - 2**63, xxh64_intdigest(piece, 1) - 2**63,
-                                    doc, at - b, len(piece)))
+                                    doc, at - b << 8 | len(piece)))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
@@ -142,7 +145,9 @@ def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for doc, text, asked in zip(*(batch.column(i).to_pylist() for i in range(3))):
             raw = text.encode()
-            out += [(x["deal"], doc, x["start"], raw[x["start"]:x["start"] + x["size"]]) for x in asked]
+            for x in asked:
+                start, size = x["place"] >> 8, x["place"] & 255
+                out.append((x["deal"], doc, start, raw[start:start + size]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                              ["deal", "doc_id", "start", "piece"])
@@ -180,7 +185,7 @@ def same_start(pieces: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]
     here, before = at[rows], at[rows - 1]      # the two suffixes less their first byte
     fresh = border
     for _ in range(least - 1):
-        passed = np.cumsum(fresh)
+        passed = np.cumsum(fresh, dtype=np.int32)
         new = passed[here] > passed[before]     # a border of the length before lies between them
         if not new.any():
             break
@@ -218,7 +223,7 @@ def repeated_windows(pieces: list[bytes], docs: np.ndarray, starts: np.ndarray)
 
 
 def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find repeats in rows sorted by ``deal``, a chunk at a time, without parting equal ``deal``."""
+    """Find repeats in rows sorted by ``deal``, a part at a time, without separating equal ``deal``."""
     rows: list[tuple] = []
     size, last = 0, None
 
@@ -231,7 +236,7 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            if size >= CHUNK and row[0] != last:
+            if size >= SORTED_BYTES and row[0] != last:
                 yield found()
                 rows, size = [], 0
             rows.append(row)
@@ -246,17 +251,19 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for doc, text, spans in zip(*(batch.column(i).to_pylist() for i in range(3))):
             raw = text.encode()
-            kept, at, removed, runs = [], 0, 0, 0
+            left, at, removed, runs = [], 0, 0, 0
+            if spans and spans[0]["end"] < 0:       # a copy as a whole
+                spans = [{"start": 0, "end": len(raw)}] if len(raw) >= THRESHOLD else []
             for span in sorted((s["start"], s["end"]) for s in spans or ()):
                 start, end = max(span[0], at), span[1]
                 if end <= at:
                     continue
                 runs += span[0] > at or not runs
-                kept.append(raw[at:start])
+                left.append(raw[at:start])
                 removed += end - start
                 at = end
-            kept.append(raw[at:])
-            left = b"".join(kept)
+            left.append(raw[at:])
+            left = b"".join(left)
             out.append((doc, len(raw), removed, runs, hashlib.sha256(left).hexdigest(), left))
         types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
@@ -264,27 +271,36 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of repeated bytes; spans may touch and overlap."""
-    # Dealt once, and used both to find the anchors that repeat and to keep their places.
-    anchors = texts.where("doc_id is not null").mapInArrow(
-        _anchor_rows, "anchor long, doc_id long, place long").repartition("anchor")
-    where = F.struct("doc_id", "place")
-    twice = (anchors.groupBy("anchor").agg(F.min(where).alias("first"), F.max(where).alias("last"))
-             .where("first < last").select("anchor"))
+def earlier_copies(texts: DataFrame) -> DataFrame:
+    """(doc_id) of documents whose whole text is that of a document with a smaller doc_id."""
+    digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    return digests.join(first.where("n > 1"), "digest").where("doc_id > first").select("doc_id")
+
+
+def repeated_spans(texts: DataFrame, without: DataFrame) -> DataFrame:
+    """(doc_id, start, end) of repeated bytes; spans may touch and overlap.
+
+    Documents in ``without``, copies of earlier ones, are left out.
+    """
+    anchors = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, place long")
+    twice = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     places = (anchors.join(twice, "anchor", "left_semi")
-              .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    contexts = texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        _context_rows, "deal long, piece_id long, doc_id long, start long, size long")
-    place = F.struct("doc_id", "start", "size")
-    pieces = contexts.groupBy("deal", "piece_id").agg(F.min(place).alias("origin"))
+              .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+              .join(without, "doc_id", "left_anti"))
+    contexts = kept(texts.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        _context_rows, "deal long, piece_id long, doc_id long, place long"))
+    where = F.struct("doc_id", "place")
+    pieces = contexts.groupBy("deal", "piece_id").agg(F.min(where).alias("origin"))
+    start, size = F.shiftright("place", 8), F.col("place").bitwiseAND(255)
     # A piece that occurs again is a repeat as a whole.
-    again = (contexts.join(pieces, ["deal", "piece_id"]).where(place != F.col("origin"))
-             .select("doc_id", "start", (F.col("start") + F.col("size")).alias("end")))
+    again = (contexts.join(pieces, ["deal", "piece_id"]).where(where != F.col("origin"))
+             .select("doc_id", start.alias("start"), (start + size).alias("end")))
     # Different pieces can share windows if their middle is the same.
-    mixed = pieces.groupBy("deal").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("deal")
-    asked = (pieces.join(mixed, "deal", "left_semi").groupBy(F.col("origin.doc_id").alias("doc_id"))
-             .agg(F.collect_list(F.struct("deal", "origin.start", "origin.size")).alias("asked")))
+    mixed = (contexts.groupBy("deal").agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b"))
+             .where("a < b").select("deal"))
+    asked = (pieces.select("deal", "origin.*").join(mixed, "deal", "left_semi")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("deal", "place")).alias("asked")))
     shared = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
               .mapInArrow(_piece_rows, "deal long, doc_id long, start long, piece binary")
               .repartition("deal").sortWithinPartitions("deal")
@@ -300,8 +316,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     the remaining bytes, which may part a character. Null texts count as
     empty; texts shorter than THRESHOLD and rows without a doc_id stay whole.
     """
-    texts = id_and_text(docs).repartition("doc_id")
-    spans = repeated_spans(texts).groupBy("doc_id").agg(
+    named = id_and_text(docs.where("doc_id is not null"))
+    copies = kept(earlier_copies(named))       # they repeat from end to end
+    spans = repeated_spans(named, copies).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    whole = copies.distinct().select("doc_id", F.array(F.struct(
+        F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("end"))).alias("spans"))
+    found = named.join(spans.union(whole), "doc_id", "left").select("doc_id", "text", "spans")
+    unnamed = id_and_text(docs.where("doc_id is null")).withColumn("spans", F.lit(None).cast(
+        found.schema["spans"].dataType))
+    return found.union(unnamed).mapInArrow(
         _cut_rows, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
