@@ -137,7 +137,8 @@ class PassageIndex:
         self.passages = passages
         places = np.array([sum(self.vectors[self.slot[w]] for w in p) for _, p in passages])
         self.places = (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).T
-        self.answers = [set(sorted(set(p), key=lambda w: (-weight[w], w))[:ANSWER_WORDS])
+        # Whole steps of weight: a word that a rewording left out is hardly rarer than one it kept.
+        self.answers = [set(sorted(set(p), key=lambda w: (-round(weight[w]), -len(w), w))[:ANSWER_WORDS])
                         for _, p in passages]
 
     def find(self, text: str) -> dict[int, tuple[float, float]]:

@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -62,44 +62,57 @@ class PieceLattice:
         self.text_of |= {i: bytes([b]) for b, i in self.bytes.items()}
         self.best: dict[str, tuple[list[int], float, float]] = {}
 
-    def _edges(self, word: str, end: int) -> Iterator[tuple[int, list[int], float]]:
-        """Pieces that end at a place: (start, ids, score). Unknown characters become bytes."""
-        for start in range(max(0, end - self.longest), end):
-            piece = self.pieces.get(word[start:end])
-            if piece:
-                yield start, [piece[0]], piece[1]
-        if word[end - 1] not in self.pieces:
-            raw = word[end - 1].encode("utf-8", "replace")
-            yield end - 1, [self.bytes.get(b, self.unk) for b in raw], self.unknown * len(raw)
-
-    def paths(self, word: str) -> Iterator[tuple[list[int], float]]:
-        """All segmentations of a word with their scores, best first."""
-        size = len(word)
-        edges = [[], *(list(self._edges(word, end)) for end in range(1, size + 1))]
-        ahead = [0.0] + [-math.inf] * size
+    def _bytes(self, char: str) -> tuple[tuple[int, ...], float]:
+        """An unknown character as byte pieces."""
+        raw = char.encode("utf-8", "replace")
+        return tuple(self.bytes.get(b, self.unk) for b in raw), self.unknown * len(raw)
+
+    def paths(self, word: str, n: int | None = None) -> Iterator[tuple[list[int], float]]:
+        """Segmentations of a word with their scores, best first: the ``n`` best, or all.
+
+        The n best paths run through a place in at most n ways from there to
+        the end, so a place is left alone after n visits. This bounds the work
+        on long runs of one character, where countless paths score the same.
+        """
+        size, longest, known = len(word), self.longest, self.pieces.get
+        edges: list[list[tuple]] = [[]]
+        ahead = [0.0]                     # best score from the start to each place
         for end in range(1, size + 1):
-            ahead[end] = max(ahead[start] + score for start, _, score in edges[end])
-        number = 0
+            into = [(start, *found) for start in range(end - longest if end > longest else 0, end)
+                    if (found := known(word[start:end]))]
+            if not into or into[-1][0] < end - 1:
+                into.append((end - 1, *self._bytes(word[end - 1])))
+            edges.append(into)
+            ahead.append(max([ahead[start] + score for start, _, score in into]))
+        number = 0                        # settles ties, so that paths are never compared
         queue = [(-ahead[size], number, size, 0.0, None)]
+        push, pop = heapq.heappush, heapq.heappop
+        visits = [0] * (size + 1)
         while queue:
-            total, _, end, done, tail = heapq.heappop(queue)
+            total, _, end, done, tail = pop(queue)
+            visits[end] += 1
+            if n and visits[end] > n:
+                continue
             if not end:
-                ids = []
+                ids: list[int] = []
                 while tail:
-                    ids += tail[0]
-                    tail = tail[1]
+                    piece, tail = tail
+                    if type(piece) is int:
+                        ids.append(piece)
+                    else:
+                        ids += piece
                 yield ids, -total
                 continue
             for start, piece, score in edges[end]:
                 number += 1
-                heapq.heappush(queue, (-(ahead[start] + done + score), number, start, done + score,
-                                       (piece, tail)))
+                score += done
+                push(queue, (-ahead[start] - score, number, start, score, (piece, tail)))
 
     def word(self, word: str) -> tuple[list[int], float, float]:
         """A word's best ids and score, and how far the second best score is below it."""
         found = self.best.get(word)
         if found is None:
-            first, *rest = islice(self.paths(word), 2)
+            first, *rest = self.paths(word, 2)
             found = (*first, first[1] - rest[0][1] if rest else math.inf)
             if len(word) <= 64:
                 if len(self.best) >= CACHED_WORDS:
@@ -122,7 +135,7 @@ class PieceLattice:
             return [([], 0.0)]
         kept: list[tuple[tuple, float]] = [((), 0.0)]
         for word in WORD.findall(" " + text):
-            options = list(islice(self.paths(word), n))
+            options = list(self.paths(word, n))
             kept = heapq.nlargest(n, (((path, ids), total + score) for path, total in kept
                                       for ids, score in options), key=lambda x: x[1])
         out = []

@@ -111,11 +111,14 @@ class PrefixCounter:
             n = len(data)
             last: list[bytes] = [b""] * (n + 1)
             count = [0] * (n + 1)
-            rank, apart = self.rank, self._apart
+            rank, stays, apart, longest = self.rank, self.stays, self._apart, self.longest
             for end in range(1, n + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - longest if end > longest else 0, end):
                     token = data[start:end]
-                    if token in rank and (not start or apart(last[start], token)):
+                    if token not in rank:
+                        continue
+                    fits = not start or stays.get((last[start], token))
+                    if fits or fits is None and apart(last[start], token):
                         last[end] = token
                         count[end] = count[start] + 1
                         break
