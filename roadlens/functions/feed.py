@@ -60,9 +60,7 @@ def _utc_time(field: Column) -> Column:
 
 
 def _date(field: Column) -> Column:
-    return F.when(field.rlike(_DATE_RE),
-                  F.try_to_timestamp(F.concat(field, F.lit(" +0000")),
-                                     F.lit("yyyy-MM-dd Z")))
+    return F.when(field.rlike(_DATE_RE), field.try_cast("date"))
 
 
 def parse_feed(messages: DataFrame, value_col: str = "value",
@@ -84,7 +82,7 @@ def parse_feed(messages: DataFrame, value_col: str = "value",
     parsed = staged.select(
         *keep,
         F.col("_ok"),
-        _date(F.col("_date")).cast("date").alias("date"),
+        _date(F.col("_date")).alias("date"),
         _padded_id(F.col("_monitor_id"), ID_WIDTHS["monitor_id"]).alias("monitor_id"),
         _padded_id(F.col("_camera_id"), ID_WIDTHS["camera_id"]).alias("camera_id"),
         F.col("_car").alias("car"),

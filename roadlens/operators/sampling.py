@@ -34,7 +34,9 @@ def sample_cars_by_hour(passes: DataFrame, start: DateLike, end: DateLike, extra
     w = Window.partitionBy("date_hour").orderBy(
         F.xxhash64(F.lit(seed), "date_hour", "car"), "car")
     ranked = pairs.join(quotas, "date_hour").withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("_rn") <= F.col("quota")).select("date_hour", "car")
+    # No quota exceeds extract_num; the fixed bound lets Spark cut each hour before the shuffle.
+    return (ranked.where((F.col("_rn") <= extract_num) & (F.col("_rn") <= F.col("quota")))
+            .select("date_hour", "car"))
 
 
 def sampled_car_details(passes: DataFrame, start: DateLike, end: DateLike, extract_num: int,

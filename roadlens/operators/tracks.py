@@ -89,7 +89,6 @@ def monitor_transition_counts(passes: DataFrame, start: DateLike = None,
 
 
 ROUTE_COLUMNS = ["task_id", "start_date", "end_date", "route"]
-MAX_ROUTE = 62
 
 
 def route_table(spark, start: DateLike, end: DateLike, route: list[str],
@@ -107,25 +106,20 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
     """For every route of ``routes`` (task_id, start_date, end_date, route):
     one row per step i = 1..k with ``occurrences``, the number of positions
     in the vehicle tracks of that date range where route[0:i] occurs as
-    consecutive monitors (overlaps counted; zero counts kept). Routes longer
-    than 62 monitors are left out; a single route may leave either end of its
-    range open, several routes need both ends.
+    consecutive monitors (overlaps counted; zero counts kept). Routes may have
+    any length, and either end of a date range may be open.
 
     All routes run in one plan. Route rows are task parameters, a handful of
     rows, so they are read to the driver: their overall date span becomes a
     filter pushed into the scan, and with several routes each pass is paired
-    with the routes whose range holds its date through a broadcast
-    (task, day) table of known size. Tracks are numbered per (task, car); a
+    with the routes whose range holds its date, without a join. Tracks are numbered per (task, car); a
     pass at position p whose monitor is route[j] votes for a match starting
-    at p - j; per (task, car, start) the votes form a bit mask whose run of
-    low one-bits is the longest prefix matched there. No track is
-    materialised.
+    at p - j; per (task, car, start) the steps 0, 1, 2, ... without a gap are
+    the longest prefix matched there. No track is materialised.
     """
     spark = passes.sparkSession
     rows = [r for r in routes.select(*ROUTE_COLUMNS).collect()
-            if r.route and 1 <= len(r.route) <= MAX_ROUTE]
-    if len(rows) > 1:
-        rows = [r for r in rows if r.start_date is not None and r.end_date is not None]
+            if r.route]
     route_df = spark.createDataFrame([(r.task_id, list(r.route)) for r in rows],
                                      "task_id bigint, route array<string>")
     steps = route_df.select("task_id", "route",
@@ -136,13 +130,15 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
         scoped = track_passes(passes, live[0].start_date, live[0].end_date, "date") \
             .withColumn("task_id", F.lit(live[0].task_id).cast("long"))
     else:
-        p = track_passes(passes, min((r.start_date for r in live), default=None),
-                         max((r.end_date for r in live), default=None), "date")
-        days = [(r.task_id, r.start_date + dt.timedelta(days=i)) for r in live
-                for i in range((r.end_date - r.start_date).days + 1)]
-        day_df = spark.createDataFrame(days, "task_id bigint, date date")
-        scoped = p.join(F.broadcast(day_df), "date") if days else p.where(F.lit(False)) \
-            .withColumn("task_id", F.lit(None).cast("long"))
+        starts, ends = [r.start_date for r in live], [r.end_date for r in live]
+        p = track_passes(passes, None if None in starts else min(starts, default=None),
+                         None if None in ends else max(ends, default=None), "date")
+        ranges = F.array(*[F.struct(F.lit(r.task_id).cast("long").alias("task_id"),
+                                    F.lit(str(r.start_date or dt.date.min)).cast("date").alias("first"),
+                                    F.lit(str(r.end_date or dt.date.max)).cast("date").alias("last")) for r in live])
+        scoped = p.withColumn("task_id", F.explode(F.filter(
+            ranges, lambda r: F.col("date").between(r["first"], r["last"]))["task_id"])) if live \
+            else p.where(F.lit(False)).withColumn("task_id", F.lit(None).cast("long"))
     pos = sequence_positions(scoped.drop("date"), keys=("task_id", "car"))
     if len(live) == 1:
         with_route = pos.withColumn("route", F.array(*[F.lit(m) for m in live[0].route]))
@@ -152,9 +148,9 @@ def route_prefix_table(passes: DataFrame, routes: DataFrame) -> DataFrame:
     js = F.filter(F.sequence(F.lit(0), F.size("route") - 1),
                   lambda j: F.element_at("route", j + 1) == F.col("monitor_id"))
     votes = on_route.select("task_id", "car", "pos", F.explode(js).alias("j"))
-    masks = votes.groupBy("task_id", "car", (F.col("pos") - F.col("j")).alias("start")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, j)")).alias("mask"))
-    runs = masks.select("task_id", F.expr("bit_count((~mask & (mask + 1)) - 1)").alias("run"))
+    matched = votes.groupBy("task_id", "car", (F.col("pos") - F.col("j")).alias("start")) \
+        .agg(F.sort_array(F.collect_set("j")).alias("js"))
+    runs = matched.select("task_id", F.size(F.filter("js", lambda j, i: j == i)).alias("run"))
     per_run = runs.where(F.col("run") > 0).groupBy("task_id", "run") \
         .agg(F.count(F.lit(1)).alias("n"))
     per_step = per_run.select("task_id", "n", F.explode(F.sequence(F.lit(1), F.col("run")))
@@ -179,8 +175,8 @@ def conversion_rates(prefix_counts: DataFrame) -> DataFrame:
 def route_prefix_counts(passes: DataFrame, start: DateLike, end: DateLike,
                         route: list[str]) -> DataFrame:
     """For i = 1..k: how often route[0:i] occurs consecutively in tracks."""
-    if not 1 <= len(route) <= MAX_ROUTE:
-        raise ValueError(f"a route needs 1 to {MAX_ROUTE} monitors")
+    if not route:
+        raise ValueError("a route needs at least one monitor")
     routes = route_table(passes.sparkSession, start, end, route)
     return route_prefix_table(passes, routes).select("step", "route_prefix", "occurrences")
 
@@ -189,8 +185,8 @@ def route_conversion(passes: DataFrame, start: DateLike, end: DateLike,
                      route: list[str]) -> DataFrame:
     """Share of occurrences of each route prefix that go on one more step,
     rounded half up to 2 places; steps with a zero count give no row."""
-    if not 1 <= len(route) <= MAX_ROUTE:
-        raise ValueError(f"a route needs 1 to {MAX_ROUTE} monitors")
+    if not route:
+        raise ValueError("a route needs at least one monitor")
     routes = route_table(passes.sparkSession, start, end, route)
     return conversion_rates(route_prefix_table(passes, routes)).select("route_prefix", "rate")
 

@@ -20,8 +20,9 @@ def _flatten_for_text(df: DataFrame) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Rows as tab-separated text; arrays are joined with commas."""
-    _flatten_for_text(df).write.mode(mode).option("sep", "\t").csv(path)
+    """Rows as tab-separated text; arrays are joined with commas, spaces around values stay."""
+    _flatten_for_text(df).write.mode(mode).csv(
+        path, sep="\t", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> None:

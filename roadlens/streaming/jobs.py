@@ -51,7 +51,14 @@ def counted_passes(feed: DataFrame) -> DataFrame:
 
 def _window_partials(batch: DataFrame, length: int, slide: int,
                      time_column: str = "action_time") -> DataFrame:
-    w = F.window(time_column, f"{length} seconds", f"{slide} seconds")
+    if slide > length:     # times between two windows belong to none
+        seconds = F.unix_seconds(time_column)
+        start = seconds - F.pmod(seconds, F.lit(slide))
+        batch = batch.where(seconds < start + length)
+        w = F.struct(F.timestamp_seconds(start).alias("start"),
+                     F.timestamp_seconds(start + length).alias("end"))
+    else:
+        w = F.window(time_column, f"{length} seconds", f"{slide} seconds")
     return batch.groupBy(w.alias("w"), "monitor_id").agg(
         F.count(F.lit(1)).alias("car_count"), F.sum("speed").cast("long").alias("speed_sum")) \
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -90,27 +97,6 @@ def start_window_totals(feed: DataFrame, out: str | None, checkpoint: str, lengt
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def start_window_state(feed: DataFrame, out: str, checkpoint: str, length: int = 5,
-                       slide: int | None = None, watermark: str = "3 days",
-                       available_now: bool = False,
-                       processing_time: str | None = "5 seconds"):
-    """Window totals as a stateful streaming aggregation with a watermark on
-    ``action_time``: each window is written once, when the watermark passes
-    its end, and its state is then dropped, so state stays bounded by the
-    watermark. Messages later than the watermark are dropped; use
-    ``start_window_totals`` when every message must count however late.
-    """
-    slide = slide or length
-    w = F.window("action_time", f"{length} seconds", f"{slide} seconds")
-    totals = counted_passes(feed).withWatermark("action_time", watermark) \
-        .groupBy(w.alias("w"), "monitor_id").agg(
-            F.count(F.lit(1)).alias("car_count"), F.sum("speed").cast("long").alias("speed_sum")) \
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "monitor_id", "car_count", "speed_sum")
-    writer = totals.writeStream.format("parquet").option("path", out).outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time)
-
-
 def window_totals_from(rows: DataFrame, length: int = 5, slide: int | None = None) -> DataFrame:
     """Window totals of counted passes in one batch computation."""
     return _window_partials(rows, length, slide or length)

@@ -4,7 +4,6 @@ nothing repeated."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
@@ -110,15 +109,9 @@ def test_replayed_landing_batch_lands_once(spark, dataset, scratch_dir):
     _check(SJ.landed(spark, passes, quarantine), dataset, "stream_land_passes")
 
 
-def test_watermarked_window_state(spark, dataset, scratch_dir):
-    out, ck = f"{scratch_dir}/w", f"{scratch_dir}/ck"
-    _two_runs(spark, dataset, scratch_dir,
-              lambda f: SJ.start_window_state(f, out, ck, 5, watermark="3 days",
-                                              available_now=True))
-    got = {(r.window_start, r.monitor_id): (r.car_count, r.speed_sum)
-           for r in spark.read.parquet(out).collect()}
-    exact = SJ.window_totals_from(SJ.counted_passes(Tables(spark, dataset).messages), 5, 5)
-    want = {(r.window_start, r.monitor_id): (r.car_count, r.speed_sum) for r in exact.collect()}
-    assert got and all(want[k] == v for k, v in got.items())
-    horizon = exact.agg(F.max("window_end")).first()[0] - dt.timedelta(days=3, seconds=5)
-    assert {k for k, r in want.items() if k[0] < horizon} <= set(got)
+def test_windows_apart_from_each_other(spark):
+    rows = spark.sql("SELECT timestamp_seconds(s) AS action_time, 'm' AS monitor_id, 10 AS speed "
+                     "FROM VALUES (0), (4), (5), (11), (13), (19), (20) AS t(s)")
+    got = {(int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.car_count)
+           for r in SJ.window_totals_from(rows, 5, 10).collect()}
+    assert got == {(0, 5, 2), (10, 15, 2), (20, 25, 1)}
