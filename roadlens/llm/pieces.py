@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -56,11 +57,12 @@ class PieceLattice:
             score = -math.log(2 - scores[i]) - 2 if ranks else scores[i]
             self.pieces[own.id_to_piece(i).replace(SPACE, " ")] = (i, score)
         self.longest = max(map(len, self.pieces))
+        self.joined = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.unknown = min(s for _, s in self.pieces.values()) - 10
         self.unk = own.unk_id()
         self.text_of = {i: p.encode() for p, (i, _) in self.pieces.items()}
         self.text_of |= {i: bytes([b]) for b, i in self.bytes.items()}
-        self.best: dict[str, tuple[list[int], float, float]] = {}
+        self.best: dict[str, tuple[tuple[int, ...], float, float]] = {}
 
     def _bytes(self, char: str) -> tuple[tuple[int, ...], float]:
         """An unknown character as byte pieces."""
@@ -102,18 +104,35 @@ class PieceLattice:
                     else:
                         ids += piece
                 yield ids, -total
+                if visits[0] == n:
+                    return
                 continue
             for start, piece, score in edges[end]:
                 number += 1
                 score += done
                 push(queue, (-ahead[start] - score, number, start, score, (piece, tail)))
 
-    def word(self, word: str) -> tuple[list[int], float, float]:
+    def parts(self, word: str) -> list[str]:
+        """A word cut between any two characters that stand together in no piece.
+
+        Every segmentation has a border there, so the parts can be searched
+        apart. Writing without spaces falls into short parts that recur.
+        """
+        pairs = map(add, word, word[1:])
+        cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.joined]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+
+    def word(self, word: str) -> tuple[tuple[int, ...], float, float]:
         """A word's best ids and score, and how far the second best score is below it."""
         found = self.best.get(word)
         if found is None:
-            first, *rest = self.paths(word, 2)
-            found = (*first, first[1] - rest[0][1] if rest else math.inf)
+            parts = self.parts(word)
+            if len(parts) > 1:
+                ids, scores, gaps = zip(*(self.best.get(p) or self.word(p) for p in parts))
+                found = tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+            else:
+                first, *rest = self.paths(word, 2)
+                found = tuple(first[0]), first[1], first[1] - rest[0][1] if rest else math.inf
             if len(word) <= 64:
                 if len(self.best) >= CACHED_WORDS:
                     self.best.clear()
