@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 PARAMS_TYPE = "map<string,array<string>>"
 
+# A whole text that is a JSON object from names to arrays of strings. The JSON
+# reader alone also takes numbers for strings and text after the object.
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_ARRAY = rf"\[\s*(?:{_STRING}\s*(?:,\s*{_STRING}\s*)*)?\]"
+_OBJECT = rf"^\s*\{{\s*(?:{_STRING}\s*:\s*{_ARRAY}\s*(?:,\s*{_STRING}\s*:\s*{_ARRAY}\s*)*)?\}}\s*\z"
+
 # Names of the task parameters, as stored in the task table.
 START_DATE = "startDate"
 END_DATE = "endDate"
@@ -25,6 +31,11 @@ def params_map(text: Column) -> Column:
     return F.from_json(text, PARAMS_TYPE)
 
 
+def params_valid(text: Column) -> Column:
+    """Whether the text is a JSON object whose values are arrays of strings."""
+    return F.coalesce(text.rlike(_OBJECT), F.lit(False))
+
+
 def first_param(params: Column, name: str) -> Column:
     return F.try_element_at(params.getItem(name), F.lit(1))
 

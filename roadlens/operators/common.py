@@ -79,7 +79,7 @@ def task_parameters(tasks: DataFrame) -> DataFrame:
     m = P.params_map(F.col("task_params"))
     return tasks.select(
         "task_id", "task_type",
-        m.isNotNull().alias("params_valid"),
+        P.params_valid(F.col("task_params")).alias("params_valid"),
         P.as_date(P.first_param(m, P.START_DATE)).alias("start_date"),
         P.as_date(P.first_param(m, P.END_DATE)).alias("end_date"),
         P.as_whole_number(P.first_param(m, P.TOP_NUM)).alias("top_num"),

@@ -10,12 +10,13 @@ work folder, then return what landed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import (approx, cars, flow, health, ingest, matching, quality, roads,
-                                tracks)
-from roadlens.operators.common import first_task_of_type, task_parameters
+                                speeds, tracks)
+from roadlens.operators.common import DateLike, first_task_of_type, task_parameters
 from roadlens.plans import tasks as TK
 from roadlens.session import work_path
 from roadlens.sources.tables import Tables
@@ -69,6 +70,21 @@ def road_speed_profile(spark: SparkSession, base: str) -> DataFrame:
     return flow.road_speed_profile(_t(spark, base).passes)
 
 
+def monitor_speed_anomalies(spark: SparkSession, base: str, threshold: float = 30) -> DataFrame:
+    return speeds.monitor_speed_anomalies(_t(spark, base).passes, threshold)
+
+
+def congestion_spells(spark: SparkSession, base: str, limit: float = 60,
+                      min_intervals: int = 3) -> DataFrame:
+    return speeds.congestion_spells(_t(spark, base).passes, limit, min_intervals)
+
+
+def distinct_cars(spark: SparkSession, base: str,
+                  monitors: Sequence[str] = ("0000", "0001", "0002", "0003"),
+                  start: DateLike = None, end: DateLike = None) -> DataFrame:
+    return matching.distinct_cars(_t(spark, base).passes, start, end, list(monitors))
+
+
 def passes_at_monitors(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return TK.passes_at_route_monitors(

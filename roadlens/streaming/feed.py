@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from roadlens.sources.tables import MESSAGE_SCHEMA
 
 
+EPOCH_2020_MS = 1_577_836_800_000
+
+
 def as_stream_path(spark: SparkSession, path: str) -> str:
     """``path`` as the file source accepts it: a folder or glob stays as it
     is; a single file becomes a glob that matches only that file."""
@@ -32,8 +35,7 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The feed from a Kafka topic; needs the Kafka connector on the classpath.
 
-    ``message_id`` packs the partition into the top bits of the offset, so it
-    is unique and grows with arrival inside each partition.
+    See :func:`kafka_messages` for the ids.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -41,8 +43,22 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
+    return kafka_messages(reader.load())
+
+
+def kafka_messages(raw: DataFrame) -> DataFrame:
+    """Kafka records as feed messages.
+
+    ``message_id`` grows with arrival across partitions, so that a retry that
+    lands in another partition still counts as the later delivery: milliseconds
+    since 2020, then 10 bits of the partition and the last 12 of the offset. It
+    is unique for up to 1,024 partitions with at most 4,096 records a
+    millisecond each; the topic should stamp records on arrival
+    (``message.timestamp.type=LogAppendTime``).
+    """
+    since = F.unix_millis("timestamp") - F.lit(EPOCH_2020_MS)
     return raw.select(
-        (F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")).alias("message_id"),
+        (F.shiftleft(since, 22) + F.shiftleft(F.col("partition").cast("long"), 12)
+         + F.pmod("offset", F.lit(4096))).alias("message_id"),
         F.col("timestamp").alias("arrival_time"),
         F.col("value").cast("string").alias("value"))
