@@ -27,7 +27,6 @@ PASSAGE = 32              # words in a passage and in a window
 STRIDE = 8                # words from one window to the next
 RANK = 64
 COSINE = 0.6              # a window this close to a passage in the latent space is a candidate
-KNOWN = 0.25              # share of a window's weight in benchmark words, below which it can't qualify
 IN_ORDER = 0.6            # share of a passage's words that a candidate holds in order
 ANSWER_WORDS = 3          # rarest words of a passage, of which a candidate holds two thirds
 BLOCK_ITEMS = 20_000      # benchmark items searched for in one pass over the corpus
@@ -127,47 +126,58 @@ class PassageIndex:
     """Passages and word vectors of one block of items, searched for in texts."""
 
     def __init__(self, passages: list[tuple[int, list[str]]], weight: dict[str, float],
-                 vectors: dict[str, list[float]], rare: float):
+                 vectors: dict[str, list[float]]):
         self.slot = {w: i + 1 for i, w in enumerate(vectors)}
         self.vectors = np.zeros((len(vectors) + 1, len(next(iter(vectors.values())))), np.float32)
-        self.weight = np.full(len(vectors) + 1, rare, np.float32)
         for w, i in self.slot.items():
             self.vectors[i] = np.array(vectors[w]) * weight[w]
-            self.weight[i] = weight[w]
         self.passages = passages
         places = np.array([sum(self.vectors[self.slot[w]] for w in p) for _, p in passages])
-        self.places = (places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]).T
+        self.places = places / np.maximum(np.linalg.norm(places, axis=1), 1e-9)[:, None]
         # Whole steps of weight: a word that a rewording left out is hardly rarer than one it kept.
         self.answers = [set(sorted(set(p), key=lambda w: (-round(weight[w]), -len(w), w))[:ANSWER_WORDS])
                         for _, p in passages]
+        self.least = np.array([-(-2 * len(a) // 3) for a in self.answers])     # answer words to hold
+        asking: dict[str, list[int]] = {}
+        for p, answer in enumerate(self.answers):
+            for w in answer:
+                asking.setdefault(w, []).append(p)
+        self.asking = {w: np.array(p) for w, p in asking.items()}
 
     def find(self, text: str) -> dict[int, tuple[float, float]]:
         """Items held by a text, with the cosine and the share in order of the best passage."""
         words = words_of(text)
-        slots = np.fromiter(map(self.slot.get, words, repeat(0)), np.int32, len(words))
-        power = np.where(slots > 0, self.weight[slots] ** 2, 0)
+        # A text without a passage's answer words can't hold it, nor can a window without them.
+        held = [self.asking[w] for w in self.asking.keys() & set(words)]
+        if not held:
+            return {}
+        passages, times = np.unique(np.concatenate(held), return_counts=True)
+        passages = passages[times >= self.least[passages]]
+        if not len(passages):
+            return {}
+        answers = set().union(*(self.answers[p] for p in passages))
         # Short items would drown in a window of full length, so half windows are looked at too.
         starts = np.arange(0, max(len(words) - PASSAGE // 2 + STRIDE, 1), STRIDE)
         ends = np.minimum(np.concatenate([starts + PASSAGE, starts + PASSAGE // 2]), len(words))
         starts = np.minimum(np.tile(starts, 2), len(words))
-        def over(values: np.ndarray) -> np.ndarray:
-            total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-            return total[ends] - total[starts]
-        known, norm = over(power), over(self.weight[slots] ** 2)
-        # A window with most of a passage in order has at least this much of its weight from it.
-        likely = np.flatnonzero((known > 0) & (known >= KNOWN * norm))
+        before = np.concatenate([[0], np.cumsum(np.fromiter(map(answers.__contains__, words), bool, len(words)))])
+        around = before[np.minimum(ends + STRIDE, len(words))] - before[np.maximum(starts - STRIDE, 0)]
+        likely = np.flatnonzero(around >= self.least[passages].min())
+        slots = np.fromiter(map(self.slot.get, words, repeat(0)), np.int32, len(words))
+        places = self.places[passages].T
         found: dict[int, tuple[float, float]] = {}
         for at in range(0, len(likely), 256):
             part = likely[at:at + 256]
             sums = np.array([self.vectors[slots[starts[i]:ends[i]]].sum(0) for i in part])
-            cosines = sums @ self.places / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
-            for i, p in zip(*np.nonzero(cosines >= COSINE)):
+            cosines = sums @ places / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+            for i, column in zip(*np.nonzero(cosines >= COSINE)):
+                p = passages[column]
                 item, passage = self.passages[p]
                 around = words[max(starts[part[i]] - STRIDE, 0):ends[part[i]] + STRIDE]
                 share = common_in_order(passage, around) / len(passage)
                 answer = self.answers[p]
                 if share >= IN_ORDER and 3 * len(answer.intersection(around)) >= 2 * len(answer):
-                    found[item] = max(found.get(item, (0.0, 0.0)), (share, float(cosines[i, p])))
+                    found[item] = max(found.get(item, (0.0, 0.0)), (share, float(cosines[i, column])))
         return found
 
 
@@ -199,8 +209,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  .groupBy("row", "word").agg(F.count(F.lit(1)).alias("n")).join(weights, "word")
                  .select("row", "word", (F.col("n") * F.col("idf")).alias("value")))
         vectors = {r.word: r.v for r in latent_words(cells).collect()}
-        shared = texts.sparkSession.sparkContext.broadcast(
-            (passages, weight, vectors, float(np.log(total + 1) + 0.1)))
+        shared = texts.sparkSession.sparkContext.broadcast((passages, weight, vectors))
         index: list[PassageIndex] = []
 
         def rows(piece: list[dict], shared=shared, index=index) -> Iterator[tuple]:
