@@ -8,7 +8,9 @@ from. There the Burrows-Wheeler transform of the pieces gives the common
 prefixes of neighbouring suffixes in order of length: breadth-first backward
 extension first finds all borders between suffixes with no common byte, then
 those with one, and so on. It stops at THRESHOLD; suffixes without a border by
-then start with the same window, and all but the earliest are repeats.
+then start with the same window, and all but the earliest are repeats. Where
+too many pieces share their middle to be sorted together, as around a common
+sentence, their windows are dealt out one by one and compared by hash.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ REACH = THRESHOLD - ANCHOR            # farthest that a window starts before its
 SIDES = ((0, REACH // 2), (REACH // 2 + 1, REACH))   # windows that reach more to the right, or left
 CHUNK = 1 << 20           # bytes handled at once; also the places that fit below a hash
 OVERLAP = THRESHOLD - 1
-SORTED_BYTES = 1 << 17    # bytes of pieces sorted together, more if they belong together
+SORTED_BYTES = 1 << 17    # bytes of pieces sorted together, and about as many more if they belong together
+TOGETHER = SORTED_BYTES // THRESHOLD  # pieces with the same middle that are sorted; more are compared by window
 BYTE_HASH = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = np.random.default_rng(6).integers(1, 2**63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -153,6 +156,19 @@ def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["deal", "doc_id", "start", "piece"])
 
 
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every window of the pieces asked for in each document."""
+    for batch in batches:
+        for doc, text, asked in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            raw = text.encode()
+            for at in range(0, len(asked), CHUNK // THRESHOLD):
+                out = [(x["deal"], xxh64_intdigest(raw[start:start + THRESHOLD], 1) - 2**63, doc, start)
+                       for x in asked[at:at + CHUNK // THRESHOLD]
+                       for start in range(x["place"] >> 8, (x["place"] >> 8) + (x["place"] & 255) - OVERLAP)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
+                                                 ["deal", "window", "doc_id", "start"])
+
+
 def same_start(pieces: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of all pieces in sorted order, and whether each shares ``least`` bytes with the one before.
 
@@ -297,15 +313,26 @@ def repeated_spans(texts: DataFrame, without: DataFrame) -> DataFrame:
     again = (contexts.join(pieces, ["deal", "piece_id"]).where(where != F.col("origin"))
              .select("doc_id", start.alias("start"), (start + size).alias("end")))
     # Different pieces can share windows if their middle is the same.
-    mixed = (contexts.groupBy("deal").agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b"))
-             .where("a < b").select("deal"))
-    asked = (pieces.select("deal", "origin.*").join(mixed, "deal", "left_semi")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("deal", "place")).alias("asked")))
-    shared = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
+    mixed = contexts.groupBy("deal").agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b"),
+                                         F.count(F.lit(1)).alias("n")).where("a < b")
+
+    def asked(deals: DataFrame) -> DataFrame:
+        places = (pieces.select("deal", "origin.*").join(deals.select("deal"), "deal", "left_semi")
+                  .groupBy("doc_id").agg(F.collect_list(F.struct("deal", "place")).alias("asked")))
+        return texts.join(places, "doc_id").select("doc_id", "text", "asked")
+
+    shared = (asked(mixed.where(F.col("n") <= TOGETHER))
               .mapInArrow(_piece_rows, "deal long, doc_id long, start long, piece binary")
               .repartition("deal").sortWithinPartitions("deal")
               .mapInArrow(_repeat_rows, "doc_id long, start long, end long"))
-    return again.union(shared)
+    windows = asked(mixed.where(F.col("n") > TOGETHER)).mapInArrow(
+        _window_rows, "deal long, window long, doc_id long, start long")
+    where = F.struct("doc_id", "start")
+    first = (windows.groupBy("deal", "window").agg(F.min(where).alias("first"), F.max(where).alias("last"))
+             .where("first < last").select("deal", "window", "first"))
+    common = (windows.join(first, ["deal", "window"]).where(where != F.col("first"))
+              .select("doc_id", "start", (F.col("start") + THRESHOLD).alias("end")))
+    return again.union(shared).union(common)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
