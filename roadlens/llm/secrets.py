@@ -102,7 +102,10 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Documents and the kinds whose trigram query they meet: (doc_id, kinds)."""
+    """Documents and the kinds whose trigram query they meet: (doc_id, kinds).
+
+    Rows that repeat a doc_id count together, so they can have kinds too many, never too few.
+    """
     clauses = [(r.kind, clause) for r in rules for clause in trigram_query(r.pattern) or []]
     wanted: dict[str, list[int]] = {}
     for number, (_, clause) in enumerate(clauses):
@@ -115,7 +118,7 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return (trigram_postings(docs, sorted(wanted))
             .select("doc_id", F.explode(uses[F.col("trigram")]).alias("clause"))
             .groupBy("doc_id", "clause").agg(F.count(F.lit(1)).alias("held"))
-            .where(F.col("held") == size_of[F.col("clause")])
+            .where(F.col("held") >= size_of[F.col("clause")])
             .groupBy("doc_id").agg(F.collect_set(kind_of[F.col("clause")]).alias("kinds")))
 
 
@@ -123,8 +126,8 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every document with its secrets: (doc_id, spans), places in code points, end exclusive.
 
     Matches are leftmost and do not overlap within a kind; those shorter than
-    the rule asks are dropped. Null and empty texts have no spans. Columns
-    other than ``doc_id`` and ``text`` are ignored.
+    the rule asks are dropped. Null and empty texts have no spans. A doc_id may
+    be null or repeat. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = id_and_text(docs)
     indexed = tuple(r for r in rules if trigram_query(r.pattern))
@@ -133,7 +136,8 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     def spans(rule: Rule) -> Column:
         keep = (lambda m: F.char_length(m) >= rule.least) if rule.least else None
-        named = F.array_contains("kinds", rule.kind) if rule in indexed else None
+        # The index can't name rows without an id.
+        named = F.col("doc_id").isNull() | F.array_contains("kinds", rule.kind) if rule in indexed else None
         return find(F.col("text"), rule.kind, rule.pattern, keep, rule.group, named)
 
     return found.select("doc_id", F.concat(*map(spans, rules)).cast(f"array<{SPAN}>").alias("spans"))
