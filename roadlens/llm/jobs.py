@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import (decontaminate, nearest, pieces, pii, quality, repeats, secrets, simhash,
-                          token_counts)
+from roadlens.llm import (centroids, decontaminate, divergence, nearest, phrases, pieces, pii, quality, repeats,
+                          secrets, simhash, token_counts)
 from roadlens.llm.frames import table
 
 
@@ -57,3 +57,20 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every document, with its places."""
     return pii.personal_report(table(spark, base, "documents"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each of them."""
+    return divergence.source_divergence(table(spark, base, "documents"), min_docs=10, top=10)
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's cluster and distance, and a digest of the cluster's centroid."""
+    found = centroids.centroid_clusters(table(spark, base, "embeddings"), clusters=8, rounds=10, seed=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def repeated_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the words left."""
+    found = phrases.without_repeated_phrases(table(spark, base, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
