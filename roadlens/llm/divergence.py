@@ -23,7 +23,7 @@ from roadlens.llm.frames import by_size, text_of, utf8_bytes
 from roadlens.operators.common import bounded_broadcast
 
 PIECE = 8_000_000          # bytes of text whose terms are sorted together
-CELLS = 2_000_000          # shares of terms in sources that one task compares at once
+DEALT = 2_000              # terms of a language whose shares one task compares
 ONE = 1_000_000_000        # a share of 1
 
 # Terms are runs of ASCII letters and of characters beyond ASCII; only A-Z change case.
@@ -160,19 +160,17 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     has its pairs too; a language without any gives pairs of value 0. Documents
     are only read for lang, source and text.
     """
-    counted = term_counts(docs)
-    common = counted.groupBy("lang", "term").agg(F.sum("docs").alias("held"), F.sum("count").alias("in_lang")) \
-        .where(F.col("held") >= min_docs).drop("held")
-    rows = kept(counted.drop("docs").join(common, ["lang", "term"]))
+    everywhere = Window.partitionBy("lang", "term")       # one row per source
+    rows = kept(term_counts(docs)
+                .withColumns({"held": F.sum("docs").over(everywhere), "in_lang": F.sum("count").over(everywhere)})
+                .where(F.col("held") >= min_docs).drop("held", "docs"))
     langs = rows.select("lang", "term", "in_lang").distinct() \
         .groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total"))
     sources = docs.select(text_of("lang").alias("lang"), text_of("source").alias("source")).distinct()
-    several = Window.partitionBy("lang")
     groups = kept(
         sources.join(rows.groupBy("lang", "source").agg(F.sum("count").alias("total")), ["lang", "source"], "left")
         .join(langs, "lang", "left").na.fill(0, ["total", "terms", "lang_total"])
-        .withColumn("parts", F.ceil(F.col("terms") * F.count(F.lit(1)).over(several) / CELLS)))
-    # Terms of one language are dealt over parts, so that a task compares at most about CELLS shares.
+        .withColumn("parts", F.ceil(F.col("terms") / DEALT)))
     shares = rows.join(bounded_broadcast(groups), ["lang", "source"]) \
         .withColumn("share", _share("count", "total", "terms")) \
         .withColumn("part", F.expr("pmod(xxhash64(term), parts)"))

@@ -186,8 +186,10 @@ def without_repeated_phrases(docs: DataFrame) -> DataFrame:
     """
     texts = id_and_text(docs)
     index = phrase_index(texts)
-    entries = index.groupBy("seed", "phrase").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("held"))
-    known = index.join(entries.where("held > 1").drop("held"), ["seed", "phrase"]).where(_earlier("first"))
+    seeds = index.groupBy("seed").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("seed")
+    shared = kept(index.join(seeds, "seed", "left_semi"))      # text around any other seed stands once
+    entries = shared.groupBy("seed", "phrase").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("held"))
+    known = shared.join(entries.where("held > 1").drop("held"), ["seed", "phrase"]).where(_earlier("first"))
     # Seeds with several phrases: texts part there, or it is a common group of words.
     parting = entries.groupBy("seed").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1").select("seed")
     ends = entries.join(parting, "seed").groupBy(F.col("first").alias("id")) \

@@ -63,7 +63,7 @@ def test_equals_plain_version_with_odd_rows(spark):
 
 
 def test_terms_dealt_over_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(divergence, "CELLS", 20)
+    monkeypatch.setattr(divergence, "DEALT", 3)
     rows = made_up_texts(200, 3)
     got = divergence.source_divergence(spark.createDataFrame(rows, COLUMNS), min_docs=2, top=3).collect()
     assert sorted(map(tuple, got)) == plain_divergence(rows, 2, 3)
