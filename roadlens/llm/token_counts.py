@@ -14,6 +14,7 @@ import json
 import os
 from functools import lru_cache
 from itertools import accumulate
+from operator import methodcaller
 
 import regex
 from pyspark.sql import DataFrame
@@ -215,21 +216,23 @@ class PrefixCounter:
         """Characters of the longest prefix of at most ``limit`` tokens."""
         if len(text) <= limit // 4:      # a character has four bytes at most
             return len(text)
-        words = [w for part, special in self.parts(text)
-                 for w in ([part] if special else self.words.findall(part))]
+        ahead = (w for part, special in self.parts(text)
+                 for w in ([part] if special else map(methodcaller("group"), self.words.finditer(part))))
+        words, sizes = [], []
         total = chars = 0
-        for at, word in enumerate(words):
+        for word in ahead:
             size = 1 if word in self.special else self.totals.get(word) or self.table(word)[-1]
             if total + size > limit:
                 # Only the words around the border need their tables.
-                back = max(0, at - 3)
+                back = max(0, len(words) - 3)
                 while back and not (words[back].strip(BLANKS) and words[back - 1].strip(BLANKS)):
                     back -= 1
-                start = chars - sum(map(len, words[back:at]))
-                ahead = "".join(words[back:at + 2])
-                spent = sum(1 if w in self.special else self.table(w)[-1] for w in words[:back])
-                local = self.prefixes(ahead)
+                start = chars - sum(map(len, words[back:]))
+                spent = total - sum(sizes[back:])
+                local = self.prefixes("".join(words[back:]) + word + next(ahead, ""))
                 return start + max(i for i, c in enumerate(local) if spent + c <= limit)
+            words.append(word)
+            sizes.append(size)
             total += size
             chars += len(word)
         return chars
