@@ -16,8 +16,9 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain
-from operator import add
+from operator import add, itemgetter
 
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ SPACE = "▁"          # how pieces write a space
 # A word with the spaces before it. Line ends are pieces of their own.
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 CACHED_WORDS = 400_000
+LONG_WORD = 20       # characters from which a word is cut where no piece spans
 
 
 def model_path(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -56,46 +58,93 @@ class PieceLattice:
         for i in ids:
             score = -math.log(2 - scores[i]) - 2 if ranks else scores[i]
             self.pieces[own.id_to_piece(i).replace(SPACE, " ")] = (i, score)
-        self.longest = max(map(len, self.pieces))
+        # Every ending of a piece: the piece that it is itself, or ().
+        self.tails: dict[str, tuple] = {p[i:]: () for p in self.pieces for i in range(len(p))} | self.pieces
         self.joined = {p[i:i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.unknown = min(s for _, s in self.pieces.values()) - 10
         self.unk = own.unk_id()
         self.text_of = {i: p.encode() for p, (i, _) in self.pieces.items()}
         self.text_of |= {i: bytes([b]) for b, i in self.bytes.items()}
+        self.own = own
+        self.line = own.encode("\n")           # a space and the line end
+        self.latest: tuple[str, list[float], list[list[tuple]]] = ("", [0.0], [[]])
         self.best: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.whole: dict[str, tuple[tuple[int, ...], tuple[int, ...], float, float]] = {}
 
     def _bytes(self, char: str) -> tuple[tuple[int, ...], float]:
         """An unknown character as byte pieces."""
         raw = char.encode("utf-8", "replace")
         return tuple(self.bytes.get(b, self.unk) for b in raw), self.unknown * len(raw)
 
-    def paths(self, word: str, n: int | None = None) -> Iterator[tuple[list[int], float]]:
-        """Segmentations of a word with their scores, best first: the ``n`` best, or all.
+    def _forward(self, word: str) -> tuple[list[float], list[list[tuple]]]:
+        """The best score from the start to each place, and the pieces that end there.
 
-        The n best paths run through a place in at most n ways from there to
-        the end, so a place is left alone after n visits. This bounds the work
-        on long runs of one character, where countless paths score the same.
+        A piece is (score of the best path that ends with it, its start, its ids);
+        the best one comes first.
         """
-        size, longest, known = len(word), self.longest, self.pieces.get
-        edges: list[list[tuple]] = [[]]
-        ahead = [0.0]                     # best score from the start to each place
-        for end in range(1, size + 1):
-            into = [(start, *found) for start in range(end - longest if end > longest else 0, end)
-                    if (found := known(word[start:end]))]
-            if not into or into[-1][0] < end - 1:
-                into.append((end - 1, *self._bytes(word[end - 1])))
+        before, ahead, edges = self.latest        # a common beginning has the same lattice
+        same = 0
+        for a, b in zip(before, word):
+            if a != b:
+                break
+            same += 1
+        ahead, edges = ahead[:same + 1], edges[:same + 1]
+        tails = self.tails
+        for end in range(same + 1, len(word) + 1):
+            start = end - 1
+            found = tails.get(word[start])
+            if found:
+                top = (ahead[start] + found[1], start, found[0])
+            else:                                   # no piece of its own: as bytes
+                ids, score = self._bytes(word[start])
+                top = (ahead[start] + score, start, ids)
+            into = [top]
+            while start and found is not None:      # None once no piece ends like this
+                start -= 1
+                found = tails.get(word[start:end])
+                if found:
+                    score = ahead[start] + found[1]
+                    if score > top[0]:
+                        into.append(top)
+                        into[0] = top = (score, start, found[0])
+                    else:
+                        into.append((score, start, found[0]))
+            ahead.append(top[0])
             edges.append(into)
-            ahead.append(max([ahead[start] + score for start, _, score in into]))
-        number = 0                        # settles ties, so that paths are never compared
-        queue = [(-ahead[size], number, size, 0.0, None)]
-        push, pop = heapq.heappush, heapq.heappop
-        visits = [0] * (size + 1)
+        self.latest = word, ahead, edges
+        return ahead, edges
+
+    def paths(self, word: str, n: int | None = None) -> Iterator[tuple[list[int], float, float]]:
+        """Segmentations of a word, best first: the ``n`` best, or all.
+
+        Each comes with its score and with how far the next one is below the best
+        (infinite after the last one).
+
+        The search runs from the end of the word to its start. A step along the
+        best path costs nothing, as the forward scores are exact, so it is taken at
+        once; only the other steps wait in the queue, by what they lose. The n best
+        paths run through a place in at most n ways from there to the end, so a
+        place is left alone after n visits. This bounds the work on long runs of
+        one character, where countless paths score the same.
+        """
+        ahead, edges = self._forward(word)
+        number = found = 0                # the number settles ties, so that paths are never compared
+        queue: list[tuple] = [(0.0, 0, len(word), None)]
+        visits = [0] * len(ahead)
         while queue:
-            total, _, end, done, tail = pop(queue)
-            visits[end] += 1
-            if n and visits[end] > n:
-                continue
-            if not end:
+            lost, _, end, tail = heappop(queue)
+            while end:
+                if n:
+                    visits[end] += 1
+                    if visits[end] > n:
+                        break
+                (best, start, piece), *others = edges[end]
+                if found + 1 != n:        # the last path asked for needs no successors
+                    for total, other, ids in others:
+                        number += 1
+                        heappush(queue, (lost + best - total, number, other, (ids, tail)))
+                end, tail = start, (piece, tail)
+            else:
                 ids: list[int] = []
                 while tail:
                     piece, tail = tail
@@ -103,14 +152,10 @@ class PieceLattice:
                         ids.append(piece)
                     else:
                         ids += piece
-                yield ids, -total
-                if visits[0] == n:
+                yield ids, ahead[-1] - lost, queue[0][0] if queue else math.inf
+                found += 1
+                if found == n:
                     return
-                continue
-            for start, piece, score in edges[end]:
-                number += 1
-                score += done
-                push(queue, (-ahead[start] - score, number, start, score, (piece, tail)))
 
     def parts(self, word: str) -> list[str]:
         """A word cut between any two characters that stand together in no piece.
@@ -122,31 +167,48 @@ class PieceLattice:
         cuts = [i for i, pair in enumerate(pairs, 1) if pair not in self.joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
+    def own_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids that the model's own library gives words; it puts a space before every text."""
+        found = self.own.encode([w[1:] if w[0] == " " else "\n" + w for w in words], num_threads=1)
+        return [(ids or self.line[:1]) if w[0] == " " else ids[len(self.line):] for w, ids in zip(words, found)]
+
+    def _best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+        ids, score, gap = next(self.paths(word))
+        return tuple(ids), score, gap
+
     def word(self, word: str) -> tuple[tuple[int, ...], float, float]:
         """A word's best ids and score, and how far the second best score is below it."""
-        found = self.best.get(word)
-        if found is None:
-            parts = self.parts(word)
-            if len(parts) > 1:
-                ids, scores, gaps = zip(*(self.best.get(p) or self.word(p) for p in parts))
-                found = tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+        parts = self.parts(word) if len(word) > LONG_WORD else ()
+        if len(parts) < 2:
+            return self._best(word)
+        if len(self.best) >= CACHED_WORDS:
+            self.best.clear()
+        for part in parts:
+            if part not in self.best:
+                self.best[part] = self._best(part)
+        ids, scores, gaps = zip(*map(self.best.__getitem__, parts))
+        return tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], float, float]]:
+        """Per text: its ids by the model's library, the best path's ids and score, and how far the next score is below.
+
+        Words are kept for later texts, but for long ones.
+        """
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        if len(self.whole) >= CACHED_WORDS:
+            self.whole.clear()
+        whole = self.whole
+        new = sorted(set(chain.from_iterable(split)).difference(whole))
+        whole.update((word, (tuple(own), *self.word(word))) for word, own in zip(new, self.own_ids(new)))
+        for words in split:
+            if words:
+                own, ids, scores, gaps = zip(*map(whole.__getitem__, words))
+                yield list(chain.from_iterable(own)), list(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
             else:
-                first, *rest = self.paths(word, 2)
-                found = tuple(first[0]), first[1], first[1] - rest[0][1] if rest else math.inf
-            if len(word) <= 64:
-                if len(self.best) >= CACHED_WORDS:
-                    self.best.clear()
-                self.best[word] = found
-        return found
-
-    def encode(self, text: str) -> tuple[list[int], float, float]:
-        """A text's best ids and score, and how far the second best score is below it."""
-        if not text:
-            return [], 0.0, math.inf
-        words = WORD.findall(" " + text)
-        found = [self.best.get(w) or self.word(w) for w in words]
-        ids, scores, gaps = zip(*found)
-        return list(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+                yield [], [], 0.0, math.inf
+        for word in new:
+            if len(word) > 64:
+                del whole[word]
 
     def n_best(self, text: str, n: int) -> list[tuple[list[int], float]]:
         """The ``n`` best segmentations of a text with their scores, best first."""
@@ -156,7 +218,7 @@ class PieceLattice:
         for word in WORD.findall(" " + text):
             options = list(self.paths(word, n))
             kept = heapq.nlargest(n, (((path, ids), total + score) for path, total in kept
-                                      for ids, score in options), key=lambda x: x[1])
+                                      for ids, score, _ in options), key=lambda x: x[1])
         out = []
         for path, total in kept:
             parts = []
@@ -182,23 +244,25 @@ def _model(df: DataFrame, path: str | None):
 
 
 def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Per document its best segmentation: (doc_id, n_pieces, piece_ids, score, margin, exact).
+    """Per document its pieces: (doc_id, n_pieces, piece_ids, best_ids, score, margin, exact).
 
-    ``margin`` is how far the second best segmentation scores below the best,
-    null if there is none; ``exact`` says that decoding gave the text back.
+    ``piece_ids`` are the ids that the model's own library gives. ``best_ids`` is
+    the segmentation with the best score; it differs where the model merges pieces
+    by rank. ``margin`` is how far the second best one scores below it, null if
+    there is none; ``exact`` says that decoding it gave the text back.
+    The library reads the character U+2581 as a space.
     Null and empty texts have no pieces. Other columns are ignored.
     """
     shared = _model(docs, model)
 
     def rows(piece: list[dict]):
         lattice = _lattice(shared.value)
-        for r in piece:
-            ids, score, margin = lattice.encode(r["text"])
-            yield (r["doc_id"], len(ids), ids, score, None if margin == math.inf else margin,
-                   lattice.decode(ids) == r["text"])
+        for r, (own, best, score, margin) in zip(piece, lattice.encode([r["text"] for r in piece])):
+            yield (r["doc_id"], len(own), own, best, score, None if margin == math.inf else margin,
+                   lattice.decode(best) == r["text"])
 
-    return map_rows(id_and_text(docs), "doc_id long, n_pieces long, piece_ids array<int>, score double, "
-                    "margin double, exact boolean", rows)
+    return map_rows(id_and_text(docs), "doc_id long, n_pieces long, piece_ids array<int>, best_ids array<int>, "
+                    "score double, margin double, exact boolean", rows)
 
 
 def segmentations(docs: DataFrame, n: int, model: str | None = None) -> DataFrame:
