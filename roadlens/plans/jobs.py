@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import (approx, cars, flow, health, ingest, matching, quality, roads,
-                                speeds, tracks)
+                                speeds, tracks, trips)
 from roadlens.operators.common import DateLike, first_task_of_type, task_parameters
 from roadlens.plans import tasks as TK
 from roadlens.session import work_path
@@ -276,6 +276,14 @@ def route_conversion_all_tasks(spark: SparkSession, base: str) -> DataFrame:
     return TK.route_conversion_all_tasks(_t(spark, base))
 
 
+def car_trips(spark: SparkSession, base: str, max_gap: int = trips.MAX_GAP) -> DataFrame:
+    return trips.car_trips(_t(spark, base).passes, max_gap)
+
+
+def frequent_routes(spark: SparkSession, base: str, min_cars: int = 10) -> DataFrame:
+    return trips.frequent_routes(_t(spark, base).passes, min_cars)
+
+
 # --- matching ------------------------------------------------------------------
 
 def area_time_matches(spark: SparkSession, base: str) -> DataFrame:

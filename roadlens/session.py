@@ -8,8 +8,9 @@ and stream outputs live under the shared folder the cluster names in
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
 # conversion, partition coalescing, skew-join splitting) and UTC wall clocks.
@@ -21,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpointed rows leave the shared folder once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -61,3 +64,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage, with the rows in the shared checkpoint folder."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
+class StepFolder:
+    """Rows that a job of several steps writes for its next ones, in a new folder of its own.
+
+    Unlike a checkpoint, a written table lets Spark plan each step from real sizes.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = work_path(spark, "roadlens", name, uuid.uuid4().hex)
+        self.written: set[str] = set()
+
+    def store(self, df: DataFrame, step: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{step}")
+        self.written.add(step)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{step}")
+
+    def drop(self, step: str) -> None:
+        """Remove a step that this folder wrote and nothing reads any more."""
+        if step in self.written:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{step}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.remove(step)
