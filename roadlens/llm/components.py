@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import checkpoint_root
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """Compute once and cut the lineage, with the rows in the shared checkpoint folder."""
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+from roadlens.session import kept
 
 
 def connected_components(links: DataFrame) -> DataFrame:
