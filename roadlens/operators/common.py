@@ -75,8 +75,8 @@ class TaskError(ValueError):
 
 
 def task_parameters(tasks: DataFrame) -> DataFrame:
-    """Every task's parameters as typed columns (see ``task_params``)."""
-    m = P.params_map(F.col("task_params"))
+    """Every task's parameters as typed columns; all are null where the text is not valid."""
+    m = F.when(P.params_valid(F.col("task_params")), P.params_map(F.col("task_params")))
     return tasks.select(
         "task_id", "task_type",
         P.params_valid(F.col("task_params")).alias("params_valid"),

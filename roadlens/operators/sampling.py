@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.operators.common import DateLike, bounded_broadcast, in_dates, unique_passes
+from roadlens.operators.common import BROADCAST_ROW_LIMIT, DateLike, in_dates, unique_passes
 
 
 def hour_car_pairs(passes: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
@@ -43,11 +43,13 @@ def sampled_car_details(passes: DataFrame, start: DateLike, end: DateLike, extra
                         seed: int = 0, sample: DataFrame | None = None) -> DataFrame:
     """Every pass in the range by the cars a sample by hour drew.
 
-    The sample holds at most ``extract_num`` rows, so its plates are
-    broadcast to the scan of the passes.
+    The sample holds at most ``extract_num`` rows, so up to BROADCAST_ROW_LIMIT
+    of them its plates are broadcast to the scan of the passes.
     """
     if sample is None:
         sample = sample_cars_by_hour(passes, start, end, extract_num, seed)
-    cars = bounded_broadcast(sample.select("car").distinct(), max(extract_num, 1))
+    cars = sample.select("car").distinct()
+    if extract_num <= BROADCAST_ROW_LIMIT:
+        cars = F.broadcast(cars)
     p = in_dates(passes, start, end).join(cars, "car", "left_semi")
     return unique_passes(p, *passes.columns).select(*passes.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_FOLDERS = ("operators", "streaming")
+_FOLDERS = ("operators", "plans", "streaming")
 
 
 def expected_sql() -> dict[str, str]:

@@ -350,6 +350,11 @@ def run_task(spark: SparkSession, base: str) -> DataFrame:
     return TK.run_task(spark, t, task_id, _run_dir(spark, "run_task"))
 
 
+def run_new_tasks(spark: SparkSession, base: str) -> DataFrame:
+    """Run every new task of the task table and return how each one ended."""
+    return TK.run_new_tasks(spark, _t(spark, base), _run_dir(spark, "run_new_tasks"))
+
+
 def _feed(spark: SparkSession, base: str) -> DataFrame:
     return SF.file_feed(spark, _t(spark, base).path("pass_messages"))
 

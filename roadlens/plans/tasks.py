@@ -7,6 +7,8 @@ returns the analysis as a DataFrame; ``run_task`` also writes the outputs.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import flow, health, matching, roads, sampling, tracks
 from roadlens.operators.common import TaskError, load_task, require, task_parameters
+from roadlens.session import kept
 from roadlens.sources import sinks
 from roadlens.sources.tables import Tables
 
@@ -25,6 +28,12 @@ WITH_THE_CAR = "withTheCar"
 EXTRACT_CAR = "extractCar"
 CAR_TRACK = "carTrack"
 
+# What an analysis needs beside the date range that every task gives.
+NEEDS = {MONITOR_FLOW: "top_num", ONE_STEP_CONVERT: "route", EXTRACT_CAR: "extract_num",
+         AREA_TOP_ROAD: None, WITH_THE_CAR: None, CAR_TRACK: None}
+MIN_SHARED = 2      # meetings that make two cars companions, where a task doesn't say
+NEW, FINISHED, FAILED = "NEW", "FINISHED", "FAILED"
+
 
 def area_top_roads(tables: Tables, task_id: int, areas: DataFrame | None = None,
                    **kwargs) -> DataFrame:
@@ -114,10 +123,12 @@ def sample_cars_by_hour(tables: Tables, task_id: int, seed: int = 0) -> DataFram
     return sampling.sample_cars_by_hour(tables.passes, start, end, n, seed)
 
 
-def sampled_car_details(tables: Tables, task_id: int, seed: int = 0) -> DataFrame:
+def sampled_car_details(tables: Tables, task_id: int, seed: int = 0,
+                        sample: DataFrame | None = None) -> DataFrame:
+    """The passes of the cars in ``sample``, by default the task's sample by hour."""
     task = load_task(tables.tasks, task_id)
     start, end, n = require(task, "start_date", "end_date", "extract_num")
-    return sampling.sampled_car_details(tables.passes, start, end, n, seed)
+    return sampling.sampled_car_details(tables.passes, start, end, n, seed, sample)
 
 
 def passes_at_route_monitors(tables: Tables, task_id: int) -> DataFrame:
@@ -127,6 +138,9 @@ def passes_at_route_monitors(tables: Tables, task_id: int) -> DataFrame:
     return flow.passes_at_monitors(tables.passes, start, end, route)
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class Output:
     name: str
@@ -141,44 +155,45 @@ def _write(out: Output) -> None:
     elif out.kind == "table":
         name, _, path = out.target.partition("@")
         sinks.replace_table(out.frame, name, path or None)
-    elif out.kind == "parquet":
-        out.frame.write.mode("append").parquet(out.target)
+    elif out.kind == "rows":
+        out.frame.drop("task_id").write.mode("overwrite").parquet(out.target)
     else:
         raise ValueError(out.kind)
 
 
-def task_outputs(tables: Tables, task_id: int, out_dir: str,
-                 result_database: str = "result") -> list[Output]:
+def task_outputs(tables: Tables, task_id: int, out_dir: str, result_database: str = "result",
+                 areas: DataFrame | None = None) -> list[Output]:
     """The outputs the task's analysis produces, not yet written.
 
-    Result tables that the analysis appends to (monitor_state,
-    topn_monitor_car_count, topn_monitor_detail_info, top10_speed_detail) are
-    Parquet folders under ``out_dir``; ``sinks.append_jdbc`` writes the same
-    frames to a relational store.
+    Result tables that many tasks share (monitor_state, topn_monitor_car_count,
+    topn_monitor_detail_info, top10_speed_detail) are Parquet folders under
+    ``out_dir``, partitioned by ``task_id``: a task that runs again replaces its own
+    rows and no others. ``areas`` gives the districts, for example from
+    ``sources.jdbc.read_areas``; by default they come from the tables.
     """
     rows = tables.tasks.where(F.col("task_id") == F.lit(task_id)).select("task_type") \
         .limit(1).collect()
     if not rows:
         raise TaskError(f"task {task_id} does not exist")
     kind = rows[0]["task_type"]
-    base = f"{out_dir.rstrip('/')}/task_{task_id}"
+    out_dir = out_dir.rstrip("/")
+    base = f"{out_dir}/task_{task_id}"
     task = load_task(tables.tasks, task_id)
+
+    def shared(name: str, frame: DataFrame) -> Output:
+        return Output(name, "rows", f"{out_dir}/{name}/task_id={task_id}", frame)
+
     if kind == MONITOR_FLOW:
-        outs = [Output("monitor_state", "parquet", f"{out_dir}/monitor_state",
-                       monitor_state_report(tables, task_id)),
+        outs = [shared("monitor_state", monitor_state_report(tables, task_id)),
                 Output("area_time_matches", "text", f"{base}/area_time_matches",
                        area_time_matches(tables, task_id))]
         if task.get("top_num") is not None:
-            outs += [Output("topn_monitor_car_count", "parquet",
-                            f"{out_dir}/topn_monitor_car_count", top_monitors(tables, task_id)),
-                     Output("topn_monitor_detail_info", "parquet",
-                            f"{out_dir}/topn_monitor_detail_info",
-                            speeding_monitor_details(tables, task_id)),
-                     Output("top10_speed_detail", "parquet", f"{out_dir}/top10_speed_detail",
-                            top_speed_details(tables, task_id))]
+            outs += [shared("topn_monitor_car_count", top_monitors(tables, task_id)),
+                     shared("topn_monitor_detail_info", speeding_monitor_details(tables, task_id)),
+                     shared("top10_speed_detail", top_speed_details(tables, task_id))]
         return outs
     if kind == AREA_TOP_ROAD:
-        frame = area_top_roads(tables, task_id)
+        frame = area_top_roads(tables, task_id, areas)
         return [Output("area_top_roads", "text", f"{base}/area_top_roads", frame),
                 Output("areaTop3Road", "table",
                        f"{result_database}.areaTop3Road@{base}/tables/areaTop3Road", frame)]
@@ -186,14 +201,14 @@ def task_outputs(tables: Tables, task_id: int, out_dir: str,
         return [Output("route_conversion", "text", f"{base}/route_conversion",
                        route_conversion(tables, task_id))]
     if kind == WITH_THE_CAR:
-        start, end, k = require(task, "start_date", "end_date", "min_shared")
+        start, end = require(task, "start_date", "end_date")
         return [Output("companion_cars", "text", f"{base}/companion_cars",
-                       matching.companion_cars(tables.passes, k, start, end))]
+                       matching.companion_cars(tables.passes, task["min_shared"] or MIN_SHARED, start, end))]
     if kind == EXTRACT_CAR:
-        return [Output("sample_cars_by_hour", "text", f"{base}/sample_cars_by_hour",
-                       sample_cars_by_hour(tables, task_id)),
+        sample = kept(sample_cars_by_hour(tables, task_id))
+        return [Output("sample_cars_by_hour", "text", f"{base}/sample_cars_by_hour", sample),
                 Output("sampled_car_details", "text", f"{base}/sampled_car_details",
-                       sampled_car_details(tables, task_id))]
+                       sampled_car_details(tables, task_id, sample=sample))]
     if kind == CAR_TRACK:
         start, end = require(task, "start_date", "end_date")
         return [Output("daily_car_tracks", "text", f"{base}/daily_car_tracks",
@@ -201,29 +216,74 @@ def task_outputs(tables: Tables, task_id: int, out_dir: str,
     raise TaskError(f"task {task_id} has unknown type {kind}")
 
 
-def _written_rows(spark: SparkSession, out: Output, task_id: int) -> int:
+def _written_rows(spark: SparkSession, out: Output) -> int:
     """Rows of an output as stored, read back from where it was written."""
     if out.kind == "text":
         return spark.read.text(out.target).count()
     if out.kind == "table":
         return spark.table(out.target.partition("@")[0]).count()
-    return spark.read.parquet(out.target).where(F.col("task_id") == F.lit(task_id)).count()
+    return spark.read.parquet(out.target).count()
 
 
 def run_task(spark: SparkSession, tables: Tables, task_id: int, out_dir: str,
-             result_database: str = "result") -> DataFrame:
+             result_database: str = "result", areas: DataFrame | None = None) -> DataFrame:
     """Run the analysis a task names and write its outputs.
 
     Returns one row per output written: (task_id, task_type, output, target,
-    rows), ``rows`` being read back from the written output (for the
-    appended result tables, the rows tagged with this task).
+    rows), ``rows`` being read back from the written output. Running a task again
+    replaces everything it wrote before.
     """
-    outs = task_outputs(tables, task_id, out_dir, result_database)
+    outs = task_outputs(tables, task_id, out_dir, result_database, areas)
     kind = tables.tasks.where(F.col("task_id") == F.lit(task_id)).select("task_type") \
         .first()["task_type"]
-    log = []
+    written = []
     for out in outs:
         _write(out)
-        log.append((task_id, kind, out.name, out.target, _written_rows(spark, out, task_id)))
+        written.append((task_id, kind, out.name, out.target, _written_rows(spark, out)))
+    return spark.createDataFrame(
+        written, "task_id bigint, task_type string, output string, target string, rows bigint")
+
+
+def missing_parameters(tasks: DataFrame) -> DataFrame:
+    """Each task with the sorted names of the parameters its analysis needs and lacks.
+
+    An empty route and a count below 1 are missing too.
+    """
+    given = {"start_date": F.col("start_date").isNotNull(), "end_date": F.col("end_date").isNotNull(),
+             "top_num": F.col("top_num") >= 1, "extract_num": F.col("extract_num") >= 1,
+             "route": F.size(F.coalesce("route", F.array())) > 0}
+    checks = [F.when(~F.coalesce(given[name], F.lit(False)), F.lit(name)) for name in ("start_date", "end_date")]
+    checks += [F.when((F.col("task_type") == kind) & ~F.coalesce(given[name], F.lit(False)), F.lit(name))
+               for kind, name in NEEDS.items() if name]
+    return task_parameters(tasks).select("task_id", "task_type",
+                                         F.sort_array(F.array_compact(F.array(*checks))).alias("missing"))
+
+
+def run_new_tasks(spark: SparkSession, tables: Tables, out_dir: str, result_database: str = "result",
+                  areas: DataFrame | None = None) -> DataFrame:
+    """Run every task whose status is NEW and record how each one ended.
+
+    A task fails if its type is unknown or a parameter it needs is missing; then it
+    stores nothing. One that breaks off with an error fails too, and the error goes
+    to the log; it never stops the others. Its status, start and finish
+    time replace its row in ``out_dir/task_status``. Returns (task_id, task_type,
+    task_status, missing), one row per task taken. Task rows are requests made by
+    people, so they are read to the driver and run in the order of their ids.
+    """
+    ended = []
+    new = tables.tasks.where(F.col("task_status") == NEW)
+    for task in missing_parameters(new).orderBy("task_id").collect():
+        started = dt.datetime.now(dt.timezone.utc)
+        status = FAILED if task.missing or task.task_type not in NEEDS else FINISHED
+        if status == FINISHED:
+            try:
+                run_task(spark, tables, task.task_id, out_dir, result_database, areas)
+            except Exception:
+                log.exception("task %s broke off", task.task_id)
+                status = FAILED
+        row = spark.createDataFrame([(status, started, dt.datetime.now(dt.timezone.utc))],
+                                    "task_status string, start_time timestamp, finish_time timestamp")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/task_status/task_id={task.task_id}")
+        ended.append((task.task_id, task.task_type, status, task.missing))
     return spark.createDataFrame(
-        log, "task_id bigint, task_type string, output string, target string, rows bigint")
+        ended, "task_id bigint, task_type string, task_status string, missing array<string>")
