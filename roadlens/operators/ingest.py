@@ -16,6 +16,8 @@ from roadlens.sources.tables import PASS_COLUMNS
 
 PARSED_COLUMNS = ["message_id", "date", "monitor_id", "camera_id", "car", "action_time",
                   "speed", "road_id", "area_id", "reject_reason"]
+PARSED_SCHEMA = ("message_id long, date date, monitor_id string, camera_id string, car string, "
+                 "action_time timestamp, speed int, road_id string, area_id string, reject_reason string")
 NATURAL_KEY = ["monitor_id", "camera_id", "car", "action_time"]
 DELIVERY_COLUMNS = ["message_id", "arrival_time", "value"]
 

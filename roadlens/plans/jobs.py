@@ -400,3 +400,13 @@ def stream_land_passes(spark: SparkSession, base: str) -> DataFrame:
     SJ.run_to_end(SJ.start_landing(_feed(spark, base), f"{d}/passes", f"{d}/quarantine",
                                    f"{d}/checkpoint", available_now=True))
     return SJ.landed(spark, f"{d}/passes", f"{d}/quarantine")
+
+
+def stream_watchlist_sightings(spark: SparkSession, base: str,
+                               plates: Sequence[str] | None = None) -> DataFrame:
+    """Sightings of the cars in ``plates``, by default of all repeat speeders."""
+    d = _run_dir(spark, "stream_watchlist_sightings")
+    watched = repeat_speeders(spark, base) if plates is None else \
+        spark.createDataFrame([(p,) for p in plates], "car string")
+    SJ.run_to_end(SJ.start_watchlist(_feed(spark, base), watched, d, f"{d}/checkpoint", available_now=True))
+    return SJ.sightings(spark, d)

@@ -1,13 +1,13 @@
 """Streaming jobs over the live feed.
 
-Windowed totals are written per micro-batch as partial aggregates keyed by
-``batch_id`` (a replayed batch overwrites its own partition), and the final
-answer sums the partials. Every message therefore counts however late it
-arrives, and no window state has to be kept open for late data.
+Windowed totals are written per micro-batch as partial aggregates (a replayed
+batch replaces its own), older batches are added up into ever wider folders, and
+the final answer sums the partials. Every message therefore counts however late
+it arrives, and no window state has to be kept open for late data.
 Landing writes each micro-batch into partitions of its own, so a replay
 replaces them; alerts use the file sink, whose commit log makes each row land
 exactly once across restarts; retry removal checks each micro-batch against a
-log of earlier deliveries.
+log of earlier deliveries, and sightings of watched cars check only theirs.
 """
 
 from __future__ import annotations
@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
 from roadlens.functions.feed import is_valid, parse_feed, parsed_where
-from roadlens.operators.ingest import DELIVERY_COLUMNS, PARSED_COLUMNS, retry_copies
+from roadlens.operators.common import bounded_broadcast
+from roadlens.operators.ingest import DELIVERY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, retry_copies
+from roadlens.session import kept
 from roadlens.sources.sinks import path_exists, replace_jdbc_batch
+from roadlens.streaming.batches import BatchTable, read_batches
 
 SPEED_LIMIT = 120
 
@@ -65,15 +68,27 @@ def _window_partials(batch: DataFrame, length: int, slide: int,
                 "monitor_id", "car_count", "speed_sum")
 
 
-def _batch_writer(out: str | None, build, jdbc: dict | None = None):
+def _summed(partials: DataFrame, *keys: str) -> DataFrame:
+    """Partial counts and sums added up per ``keys``."""
+    values = [c for c in partials.columns if c not in keys]
+    return partials.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
+
+
+WINDOW_KEYS = ("window_start", "window_end", "monitor_id")
+AREA_KEYS = ("area_id", "window_start", "car")
+
+
+def _batch_writer(out: str | None, build, keys: tuple[str, ...], jdbc: dict | None = None):
+    table = BatchTable(out, lambda partials: _summed(partials, *keys)) if out else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = build(batch)
         if jdbc:
             rows = rows.persist()
-            replace_jdbc_batch(rows, jdbc["url"], jdbc["table"], batch_id,
+            replace_jdbc_batch(with_mean_speed(rows), jdbc["url"], jdbc["table"], batch_id,
                                jdbc.get("properties"))
-        if out:
-            rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        if table:
+            table.write(rows, batch_id)
         if jdbc:
             rows.unpersist()
     return write
@@ -85,15 +100,15 @@ def start_window_totals(feed: DataFrame, out: str | None, checkpoint: str, lengt
                         time_column: str = "action_time"):
     """Per micro-batch, speed sum and pass count per monitor and window of
     ``length`` seconds starting every ``slide`` seconds (epoch aligned),
-    written to ``out/batch_id=N`` (the roadrealtimeanalyze table) and, with
-    ``jdbc={"url": ..., "table": ..., "properties": {...}}``, to a relational
-    table with a ``batch_id`` column; either way a replayed batch replaces
+    written to ``out`` (the roadrealtimeanalyze table, see ``BatchTable``) and, with
+    ``jdbc={"url": ..., "table": ..., "properties": {...}}``, with their mean speed to a
+    relational table with a ``batch_id`` column; either way a replayed batch replaces
     its own rows. Windows follow ``action_time`` (when the photograph was
     taken) unless ``time_column="arrival_time"`` asks for arrival windows."""
     slide = slide or length
     rows = counted_passes(feed)
     writer = rows.writeStream.foreachBatch(
-        _batch_writer(out, lambda b: _window_partials(b, length, slide, time_column), jdbc))
+        _batch_writer(out, lambda b: _window_partials(b, length, slide, time_column), WINDOW_KEYS, jdbc))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -104,17 +119,16 @@ def window_totals_from(rows: DataFrame, length: int = 5, slide: int | None = Non
 
 def window_totals(spark: SparkSession, out: str) -> DataFrame:
     """The totals so far: the per-batch partials summed per monitor and window."""
-    partials = spark.read.parquet(out)
-    return partials.groupBy("window_start", "window_end", "monitor_id").agg(
-        F.sum("car_count").cast("long").alias("car_count"),
-        F.sum("speed_sum").cast("long").alias("speed_sum"))
+    return _summed(read_batches(spark, out), *WINDOW_KEYS)
 
 
-def live_road_state(totals: DataFrame) -> DataFrame:
+def with_mean_speed(totals: DataFrame) -> DataFrame:
     """Window totals with the mean speed rounded toward zero."""
-    return totals.select(
-        "window_start", "monitor_id", "car_count", "speed_sum",
-        (F.col("speed_sum") / F.col("car_count")).cast("long").alias("avg_speed"))
+    return totals.withColumn("avg_speed", (F.col("speed_sum") / F.col("car_count")).cast("long"))
+
+
+def live_road_state(totals: DataFrame) -> DataFrame:
+    return with_mean_speed(totals).drop("window_end")
 
 
 # --- passes and distinct plates per district and hour ----------------------
@@ -130,13 +144,12 @@ def start_area_flow(feed: DataFrame, out: str, checkpoint: str, available_now: b
                     processing_time: str | None = "5 seconds"):
     """Per micro-batch, passes per (district, hour, plate) into ``out``."""
     parsed = parsed_where(parse_feed(feed, keep=["message_id"]), is_valid)
-    writer = parsed.writeStream.foreachBatch(_batch_writer(out, _area_partials))
+    writer = parsed.writeStream.foreachBatch(_batch_writer(out, _area_partials, AREA_KEYS))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
 def area_flow(spark: SparkSession, out: str) -> DataFrame:
-    partials = spark.read.parquet(out)
-    return partials.groupBy("area_id", "window_start").agg(
+    return read_batches(spark, out).groupBy("area_id", "window_start").agg(
         F.sum("passes").cast("long").alias("passes"), F.countDistinct("car").alias("cars"))
 
 
@@ -184,41 +197,51 @@ def start_landing(feed: DataFrame, pass_table: str, quarantine: str, checkpoint:
 
 def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
     """Everything landed so far, one row per message, as ``ingest_pass_messages``."""
-    passes = spark.read.parquet(pass_table).drop("batch_id").withColumn(
-        "reject_reason", F.lit(None).cast("string")).select(*PARSED_COLUMNS)
-    rejected = spark.read.parquet(quarantine).select(*PARSED_COLUMNS)
+    # The schema is given, since a feed may have had no valid line, or none to reject.
+    passes = spark.read.schema(PARSED_SCHEMA).parquet(pass_table).select(*PARSED_COLUMNS)
+    rejected = spark.read.schema(PARSED_SCHEMA).parquet(quarantine).select(*PARSED_COLUMNS)
     return passes.unionByName(rejected)
 
 
 # --- producer retries -------------------------------------------------------
 
+def _first_deliveries(rows: DataFrame, batch_id: int, log: str, horizon_seconds: int) -> DataFrame:
+    """``rows`` of a batch less those that repeat one of them, or one that earlier batches logged."""
+    spark = rows.sparkSession
+    span = rows.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).first()
+    if span.lo is None:
+        return rows
+    earlier = rows.select(*DELIVERY_COLUMNS)
+    reach = dt.timedelta(seconds=horizon_seconds)
+    # One spare day each side: the span reads in the session zone, the
+    # partitions are UTC days; the exact time filter follows.
+    first = (span.lo - reach).date() - dt.timedelta(days=1)
+    last = (span.hi + reach).date() + dt.timedelta(days=1)
+    days = [f"{log}/arrival_date={first + dt.timedelta(days=i)}"
+            for i in range((last - first).days + 1)]
+    days = [d for d in days if path_exists(spark, d)]
+    if days:
+        window = F.col("arrival_time").between(F.lit(span.lo - reach), F.lit(span.hi + reach))
+        before = spark.read.option("basePath", log).parquet(*days) \
+            .where((F.col("batch_id") < batch_id) & window)
+        earlier = earlier.unionByName(before.select(*DELIVERY_COLUMNS))
+    return rows.join(retry_copies(rows, earlier, horizon_seconds), "message_id", "left_anti")
+
+
+def _log_deliveries(rows: DataFrame, batch_id: int, log: str) -> None:
+    (rows.select(*DELIVERY_COLUMNS)
+     .withColumn("arrival_date", TC.utc_date(F.col("arrival_time")))
+     .withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival_date", "batch_id").parquet(log))
+
+
 def _dedup_writer(out: str, log: str, horizon_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.select(*DELIVERY_COLUMNS).persist()
-        span = rows.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).first()
-        if span.lo is not None:
-            earlier = rows
-            reach = dt.timedelta(seconds=horizon_seconds)
-            # One spare day each side: the span reads in the session zone, the
-            # partitions are UTC days; the exact time filter follows.
-            first = (span.lo - reach).date() - dt.timedelta(days=1)
-            last = (span.hi + reach).date() + dt.timedelta(days=1)
-            days = [f"{log}/arrival_date={first + dt.timedelta(days=i)}"
-                    for i in range((last - first).days + 1)]
-            days = [d for d in days if path_exists(spark, d)]
-            if days:
-                window = F.col("arrival_time").between(F.lit(span.lo - reach),
-                                                       F.lit(span.hi + reach))
-                before = spark.read.option("basePath", log).parquet(*days) \
-                    .where((F.col("batch_id") < batch_id) & window)
-                earlier = rows.unionByName(before.select(*DELIVERY_COLUMNS))
-            kept = rows.join(retry_copies(rows, earlier, horizon_seconds), "message_id", "left_anti")
-            kept.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            (rows.withColumn("arrival_date", TC.utc_date(F.col("arrival_time")))
-             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("arrival_date", "batch_id").parquet(log))
+        _first_deliveries(rows, batch_id, log, horizon_seconds) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        _log_deliveries(rows, batch_id, log)
         rows.unpersist()
     return write
 
@@ -247,3 +270,41 @@ def start_dedup(feed: DataFrame, out: str, checkpoint: str, horizon_seconds: int
 def deduplicated(spark: SparkSession, out: str) -> DataFrame:
     """The messages kept so far by ``start_dedup``."""
     return spark.read.parquet(f"{out}/kept").select(*DELIVERY_COLUMNS)
+
+
+# --- sightings of watched cars -----------------------------------------------
+
+SIGHTING_COLUMNS = ["message_id", "arrival_time", "car", "monitor_id", "area_id", "action_time", "speed"]
+
+
+def _sighting_writer(plates: DataFrame, out: str, log: str, horizon_seconds: int):
+    table = BatchTable(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parsed_where(parse_feed(batch, keep=list(DELIVERY_COLUMNS)), is_valid)
+        seen = parsed.join(plates, "car", "left_semi").persist()
+        table.write(_first_deliveries(seen, batch_id, log, horizon_seconds).select(*SIGHTING_COLUMNS), batch_id)
+        _log_deliveries(seen, batch_id, log)
+        seen.unpersist()
+    return write
+
+
+def start_watchlist(feed: DataFrame, plates: DataFrame, out: str, checkpoint: str,
+                    horizon_seconds: int = 3600, available_now: bool = False,
+                    processing_time: str | None = "5 seconds"):
+    """Report each valid message about a car in ``plates`` (column ``car``), producer retries left out.
+
+    The watch list is computed once, when the job starts, and broadcast to the
+    feed while it is small. A retry repeats the text of its message, so it names
+    the same car: only deliveries about watched cars are logged and compared, see
+    ``start_dedup`` for the rule. A replayed batch replaces its own sightings.
+    """
+    watched = bounded_broadcast(kept(plates.select("car").where(F.col("car").isNotNull()).distinct()))
+    writer = feed.writeStream.foreachBatch(
+        _sighting_writer(watched, f"{out}/sightings", f"{out}/_deliveries", horizon_seconds))
+    return _start(writer, checkpoint, available_now, processing_time)
+
+
+def sightings(spark: SparkSession, out: str) -> DataFrame:
+    """The sightings reported so far by ``start_watchlist``."""
+    return read_batches(spark, f"{out}/sightings")

@@ -97,7 +97,7 @@ def test_stream_batches_replace_their_jdbc_rows(spark, data_root, scratch_dir):
     props = dict(PROPS, createTableColumnTypes="monitor_id VARCHAR(16)")
     target = {"url": url, "table": "roadrealtimeanalyze", "properties": props}
     rows = SJ.counted_passes(Tables(spark, os.path.join(data_root, "sf0.001")).messages)
-    write = SJ._batch_writer(None, lambda b: SJ._window_partials(b, 5, 5), target)
+    write = SJ._batch_writer(None, lambda b: SJ._window_partials(b, 5, 5), SJ.WINDOW_KEYS, target)
     write(rows, 3)
     write(rows, 3)
     stored = spark.read.jdbc(url, "roadrealtimeanalyze", properties=PROPS)

@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
+from fixtures import messages
+from roadlens.operators import cars
 from roadlens.plans.expected_sql import expected_sql
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as SF
 from roadlens.streaming import jobs as SJ
+from roadlens.streaming.batches import BatchTable, finished_ranges, read_batches
 
 SQL = expected_sql()
 
@@ -54,7 +57,7 @@ def test_live_road_state_restart(spark, dataset, scratch_dir):
 
 def test_replayed_batch_replaces_its_rows(spark, dataset, scratch_dir):
     rows = SJ.counted_passes(Tables(spark, dataset).messages)
-    write = SJ._batch_writer(f"{scratch_dir}/t", lambda b: SJ._window_partials(b, 5, 5))
+    write = SJ._batch_writer(f"{scratch_dir}/t", lambda b: SJ._window_partials(b, 5, 5), SJ.WINDOW_KEYS)
     write(rows, 0)
     write(rows, 0)
     _check(SJ.live_road_state(SJ.window_totals(spark, f"{scratch_dir}/t")), dataset,
@@ -115,3 +118,56 @@ def test_windows_apart_from_each_other(spark):
     got = {(int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.car_count)
            for r in SJ.window_totals_from(rows, 5, 10).collect()}
     assert got == {(0, 5, 2), (10, 15, 2), (20, 25, 1)}
+
+
+def test_watchlist_restart(spark, dataset, scratch_dir):
+    speeders = cars.repeat_speeders(Tables(spark, dataset).passes)
+    _two_runs(spark, dataset, scratch_dir,
+              lambda f: SJ.start_watchlist(f, speeders, f"{scratch_dir}/w", f"{scratch_dir}/ck", available_now=True))
+    _check(SJ.sightings(spark, f"{scratch_dir}/w"), dataset, "stream_watchlist_sightings")
+
+
+def test_watchlist_compares_plates_exactly_and_skips_retries(spark, scratch_dir):
+    """Lines made up for the test: a retry in the same batch, one in the next, and one after the horizon."""
+    line = "2024-01-01\t0001\t00011\t{}\t2024-01-01 08:00:00\t50\t1\t01"
+    seen = line.format("A1")
+    first = messages(spark, [seen, seen, line.format("a1"), line.format(""), "A1"])
+    later = messages(spark, [seen, seen], ["2024-01-01 12:59:59", "2024-01-01 14:30:00"]) \
+        .withColumn("message_id", F.col("message_id") + 10)
+    write = SJ._sighting_writer(spark.createDataFrame([("A1",), ("",)], "car string"), f"{scratch_dir}/s",
+                                f"{scratch_dir}/log", 3600)
+    for batch, number in ((first, 0), (later, 1), (later, 1)):
+        write(batch, number)
+    assert sorted(r.message_id for r in read_batches(spark, f"{scratch_dir}/s").collect()) == [1, 12]
+
+
+def test_folders_stay_few_over_many_batches_and_a_restart(spark, scratch_dir):
+    """Every batch counts once, also where a batch runs again or a merge broke off."""
+    out = f"{scratch_dir}/t"
+
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def total():
+        return {r.k: r.n for r in add_up(read_batches(spark, out)).collect()}
+
+    table = BatchTable(out, add_up, width=3)
+    for b in range(40):
+        if b == 17:        # the run ends after the merge, before the stream notes the batch as done
+            table = BatchTable(out, add_up, width=3)
+            table.write(spark.createDataFrame([(0, 1), (1, 16)], "k int, n long"), 16)
+        if b == 26:        # a merge that never completed
+            spark.range(1).write.parquet(f"{out}/batches_18_26")
+            os.remove(f"{out}/batches_18_26/_SUCCESS")
+        table.write(spark.createDataFrame([(0, 1), (b % 2 + 1, b)], "k int, n long"), b)
+        if b in (16, 17, 26, 39):
+            assert total()[0] == b + 1
+    assert sum(total().values()) == 40 + sum(range(40))
+    assert len(finished_ranges(spark, out)) <= 6 and len(os.listdir(out)) <= 15
+
+
+def test_feed_of_rejected_lines_reads_back(spark, scratch_dir):
+    bad = messages(spark, ["", "x\ty"])
+    SJ._landing_writer(f"{scratch_dir}/p", f"{scratch_dir}/q")(bad, 0)
+    got = SJ.landed(spark, f"{scratch_dir}/p", f"{scratch_dir}/q").collect()
+    assert sorted((r.message_id, r.reject_reason) for r in got) == [(1, "field_count"), (2, "field_count")]
