@@ -9,12 +9,13 @@ work folder, then return what landed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import (approx, cars, flow, health, ingest, matching, quality, roads,
+from roadlens.operators import (approx, cars, flow, forecast, health, ingest, matching, nightly, quality, roads,
                                 speeds, tracks, trips)
 from roadlens.operators.common import DateLike, first_task_of_type, task_parameters
 from roadlens.plans import tasks as TK
@@ -79,6 +80,11 @@ def congestion_spells(spark: SparkSession, base: str, limit: float = 60,
     return speeds.congestion_spells(_t(spark, base).passes, limit, min_intervals)
 
 
+def monitor_flow_forecast(spark: SparkSession, base: str,
+                          cutoff: dt.date = dt.date(2024, 3, 23)) -> DataFrame:
+    return forecast.monitor_flow_forecast(_t(spark, base).passes, cutoff)
+
+
 def distinct_cars(spark: SparkSession, base: str,
                   monitors: Sequence[str] = ("0000", "0001", "0002", "0003"),
                   start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -343,6 +349,15 @@ def merge_passes(spark: SparkSession, base: str) -> DataFrame:
     return ingest.merge_passes(t.passes, t.messages)
 
 
+def nightly_monitor_report(spark: SparkSession, base: str) -> DataFrame:
+    """The nightly run over a copy of the pass table, partitioned by date."""
+    t = _t(spark, base)
+    d = _run_dir(spark, "nightly_monitor_report")
+    t.passes.repartition("date").write.partitionBy("date").parquet(f"{d}/passes")
+    return nightly.nightly_monitor_report(spark, f"{d}/passes", t.messages, t.registry, f"{d}/quarantine",
+                                          f"{d}/report")
+
+
 def run_task(spark: SparkSession, base: str) -> DataFrame:
     """Run the earliest district road-ranking task and return what it wrote."""
     t = _t(spark, base)
