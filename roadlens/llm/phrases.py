@@ -194,7 +194,8 @@ def without_repeated_phrases(docs: DataFrame) -> DataFrame:
     parting = entries.groupBy("seed").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1").select("seed")
     ends = entries.join(parting, "seed").groupBy(F.col("first").alias("id")) \
         .agg(F.collect_list("phrase").alias("open"))
-    windows = kept(_windows(texts.join(ends, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")))
+    # Not stored: so all joins with the texts are in one query and share one shuffle of them.
+    windows = _windows(texts.join(ends, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id"))
     first = windows.groupBy("seed", "window").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("held")) \
         .where("held > 1").drop("held")
     repeated = windows.join(first, ["seed", "window"]).where(_earlier("first"))
