@@ -29,7 +29,7 @@ from roadlens.llm.frames import id_and_text, map_rows
 SPACE = "▁"          # how pieces write a space
 # A word with the spaces before it. Line ends are pieces of their own.
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_PARTS = 700_000, 200_000
 LONG_WORD = 20       # characters from which a word is cut where no piece spans
 
 
@@ -181,7 +181,7 @@ class PieceLattice:
         parts = self.parts(word) if len(word) > LONG_WORD else ()
         if len(parts) < 2:
             return self._best(word)
-        if len(self.best) >= CACHED_WORDS:
+        if len(self.best) >= CACHED_PARTS:
             self.best.clear()
         for part in parts:
             if part not in self.best:
