@@ -4,7 +4,7 @@ new feed passes into the pass table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
@@ -134,20 +134,37 @@ def merge_into_table(spark, pass_table: str, messages: DataFrame) -> None:
     fresh.write.mode("append").partitionBy("date").parquet(pass_table)
 
 
-def feed_quality_by_day(messages: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
-    """Per UTC day of arrival: deliveries, valid ones, each reject reason, and
-    producer retries (deliveries repeating an earlier delivery's value, byte
-    for byte, at most ``horizon_seconds`` apart)."""
+def _quality_counts(messages: DataFrame, horizon_seconds: int) -> tuple[DataFrame, dict[str, Column]]:
+    """Each message with its reject reason and whether it is a retry, and the counts to take of them."""
     retries = retry_copies(messages, messages, horizon_seconds) \
         .select("message_id", F.lit(True).alias("_retry"))
     parsed = parse_feed(messages, keep=["message_id", "arrival_time"]) \
-        .select("message_id", "arrival_time", "reject_reason")
-    rows = parsed.join(retries, "message_id", "left")
+        .select("message_id", TC.utc_date(F.col("arrival_time")).alias("arrival_date"), "reject_reason")
     reason = F.col("reject_reason")
-    return rows.groupBy(TC.utc_date(F.col("arrival_time")).alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(reason.isNull()).alias("valid"),
-        F.count_if(reason == FIELD_COUNT).alias("field_count"),
-        F.count_if(reason == BAD_TIME).alias("bad_time"),
-        F.count_if(reason == NO_MONITOR).alias("no_monitor"),
-        F.count_if(F.col("_retry").isNotNull()).alias("retries"))
+    return parsed.join(retries, "message_id", "left"), {
+        "valid": F.count_if(reason.isNull()),
+        FIELD_COUNT: F.count_if(reason == FIELD_COUNT),
+        BAD_TIME: F.count_if(reason == BAD_TIME),
+        NO_MONITOR: F.count_if(reason == NO_MONITOR),
+        "retries": F.count_if(F.col("_retry").isNotNull())}
+
+
+def feed_quality_by_day(messages: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Per UTC day of arrival: deliveries, valid ones, each reject reason, and
+    producer retries (deliveries repeating an earlier delivery's value, byte
+    for byte, at most ``horizon_seconds`` apart)."""
+    rows, counts = _quality_counts(messages, horizon_seconds)
+    return rows.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("messages"), *[c.alias(name) for name, c in counts.items()])
+
+
+def feed_quality_by_producer_day(messages: DataFrame, producers: DataFrame,
+                                 horizon_seconds: int = 3600) -> DataFrame:
+    """``feed_quality_by_day`` for each producer; messages without a known one form a group of their own.
+
+    A retry counts for the producer that sent it, whoever sent the first copy.
+    """
+    rows, counts = _quality_counts(messages, horizon_seconds)
+    return rows.join(producers.select("message_id", "producer_id"), "message_id", "left") \
+        .groupBy("producer_id", "arrival_date").agg(
+            F.count(F.lit(1)).alias("deliveries"), *[c.alias(name) for name, c in counts.items()])

@@ -10,16 +10,18 @@ work folder, then return what landed.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import (approx, cars, flow, forecast, health, ingest, matching, nightly, quality, roads,
-                                speeds, tracks, trips)
+from roadlens.operators import (approx, cars, flow, forecast, health, ingest, matching, nightly, quality, repair,
+                                roads, sharing, speeds, tracks, trips, whereabouts)
 from roadlens.operators.common import DateLike, first_task_of_type, task_parameters
 from roadlens.plans import tasks as TK
 from roadlens.session import work_path
+from roadlens.sources.sinks import write_by_date
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as SF
 from roadlens.streaming import jobs as SJ
@@ -209,6 +211,24 @@ def misdated_passes(spark: SparkSession, base: str) -> DataFrame:
     return quality.misdated_passes(_t(spark, base).passes)
 
 
+def clean_pass_table(spark: SparkSession, base: str) -> DataFrame:
+    """The clean pass table, written partitioned by date."""
+    return write_by_date(repair.clean_passes(_t(spark, base).passes), _run_dir(spark, "clean_pass_table"))
+
+
+def complete_pass_locations(spark: SparkSession, base: str) -> DataFrame:
+    """The pass table with districts and roads filled in, written partitioned by date."""
+    t = _t(spark, base)
+    return write_by_date(repair.complete_locations(t.passes, t.areas), _run_dir(spark, "complete_pass_locations"))
+
+
+def shareable_passes(spark: SparkSession, base: str, secret: str | None = None, min_cars: int = 5) -> DataFrame:
+    """The passes to publish, written as a table of their own; without ``secret``, a new random one is used."""
+    path = _run_dir(spark, "shareable_passes")
+    sharing.shareable_passes(_t(spark, base).passes, secret or secrets.token_hex(32), min_cars).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def task_params(spark: SparkSession, base: str) -> DataFrame:
     return task_parameters(_t(spark, base).tasks)
 
@@ -239,6 +259,22 @@ def speed_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return approx.speed_quantiles(_t(spark, base).passes)
 
 
+def car_resting_places(spark: SparkSession, base: str, min_rest: int = whereabouts.MIN_REST) -> DataFrame:
+    return whereabouts.car_resting_places(_t(spark, base).passes, min_rest)
+
+
+def monitor_coverage(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    return whereabouts.monitor_coverage(_t(spark, base).passes, n)
+
+
+def reach_times(spark: SparkSession, base: str, start: str = "0007", min_uses: int = 5) -> DataFrame:
+    return whereabouts.reach_times(_t(spark, base).passes, start, min_uses)
+
+
+def next_monitor_forecast(spark: SparkSession, base: str, cutoff: dt.date = dt.date(2024, 3, 23)) -> DataFrame:
+    return whereabouts.next_monitor_forecast(_t(spark, base).passes, cutoff)
+
+
 # --- tracks and routes -------------------------------------------------------
 
 def car_tracks(spark: SparkSession, base: str) -> DataFrame:
@@ -344,6 +380,11 @@ def feed_quality_by_day(spark: SparkSession, base: str) -> DataFrame:
     return ingest.feed_quality_by_day(_t(spark, base).messages)
 
 
+def feed_quality_by_producer_day(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return ingest.feed_quality_by_producer_day(t.messages, t.producers)
+
+
 def merge_passes(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return ingest.merge_passes(t.passes, t.messages)

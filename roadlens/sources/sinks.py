@@ -106,3 +106,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def write_by_date(df: DataFrame, path: str) -> DataFrame:
+    """Write a pass table partitioned by ``date`` to the new folder ``path`` and read it back.
+
+    Rebalancing gives small days one file each and splits busy ones over several tasks.
+    """
+    df.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

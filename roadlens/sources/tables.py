@@ -53,12 +53,18 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType(), False),
 ])
 
+PRODUCER_SCHEMA = T.StructType([
+    T.StructField("message_id", T.LongType(), False),
+    T.StructField("producer_id", T.StringType(), True),
+])
+
 TABLE_SCHEMAS = {
     "monitor_flow_action": PASS_SCHEMA,
     "monitor_camera_info": REGISTRY_SCHEMA,
     "area_info": AREA_SCHEMA,
     "task": TASK_SCHEMA,
     "pass_messages": MESSAGE_SCHEMA,
+    "message_producers": PRODUCER_SCHEMA,
 }
 
 
@@ -68,7 +74,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 @dataclass(frozen=True)
 class Tables:
-    """The five tables of one dataset, stored as ``<base>/<name>.parquet``.
+    """The tables of one dataset, stored as ``<base>/<name>.parquet``.
 
     ``base`` may equally hold folders (for example a pass table partitioned by
     ``date``); Spark reads both the same way.
@@ -84,7 +90,7 @@ class Tables:
         return read_parquet(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def register_views(self) -> None:
-        """Expose the five tables as temporary views under their names, for
+        """Expose the tables as temporary views under their names, for
         ``spark.sql``."""
         for name in TABLE_SCHEMAS:
             self.read(name).createOrReplaceTempView(name)
@@ -108,3 +114,7 @@ class Tables:
     @property
     def messages(self) -> DataFrame:
         return self.read("pass_messages")
+
+    @property
+    def producers(self) -> DataFrame:
+        return self.read("message_producers")

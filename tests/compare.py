@@ -9,7 +9,8 @@ import math
 import duckdb
 import numpy as np
 
-TABLES = ["monitor_flow_action", "monitor_camera_info", "area_info", "task", "pass_messages"]
+TABLES = ["monitor_flow_action", "monitor_camera_info", "area_info", "task", "pass_messages",
+          "message_producers"]
 
 
 def duckdb_rows(sf_dir: str, sql: str) -> list[tuple]:

@@ -3,34 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import random
 from collections import defaultdict
 
 import pytest
 
-from fixtures import UTC
+from fixtures import BEGIN, UTC, made_up_passes
 from roadlens.operators import tracks, trips
 from roadlens.sources.tables import PASS_SCHEMA
 
-BEGIN = dt.datetime(2024, 1, 1, tzinfo=UTC)
-
-
-def made_up_passes(cars, per_car, monitors, seed):
-    """Passes with pauses around the longest gap, equal times, repeated rows and one plate that never rests."""
-    draw = random.Random(seed)
-    rows, number = [], 0
-    for c in range(cars):
-        seconds = draw.randrange(5000)
-        for _ in range(per_car * (5 if c == 0 else 1)):
-            number += 1
-            seconds += draw.choice([0, 60, 900] if c == 0 else [0, 60, 1799, 1800, 1801, 3599, 3600, 9000])
-            when = BEGIN + dt.timedelta(seconds=seconds)
-            row = (number * 7919 % 100_003, when.date(), f"{draw.randrange(monitors):04d}", "1",
-                   draw.choice([f"C{c}"] * 9 + [None]), when, 50, "1", "01")
-            rows += [row] * draw.choice([1, 1, 3])
-    return rows
-
-
 def plain_trips(rows, max_gap=1800):
     by_car = defaultdict(list)
     for r in {r for r in rows if r[4] is not None}:
