@@ -4,20 +4,21 @@ new feed passes into the pass table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
 from roadlens.functions.feed import (BAD_TIME, FIELD_COUNT, NO_MONITOR, is_valid, parse_feed,
                                      parsed_where)
 from roadlens.operators.common import unique_passes
-from roadlens.sources.sinks import append_new
-from roadlens.sources.tables import PASS_COLUMNS
+from roadlens.sources.sinks import append_new, path_exists
+from roadlens.sources.tables import PASS_COLUMNS, PASS_SCHEMA
 
 PARSED_COLUMNS = ["message_id", "date", "monitor_id", "camera_id", "car", "action_time",
                   "speed", "road_id", "area_id", "reject_reason"]
 PARSED_SCHEMA = ("message_id long, date date, monitor_id string, camera_id string, car string, "
                  "action_time timestamp, speed int, road_id string, area_id string, reject_reason string")
+QUARANTINE_COLUMNS = [*PARSED_COLUMNS, "arrival_time", "value"]
 NATURAL_KEY = ["monitor_id", "camera_id", "car", "action_time"]
 DELIVERY_COLUMNS = ["message_id", "arrival_time", "value"]
 
@@ -47,6 +48,15 @@ def retry_copies(batch: DataFrame, earlier: DataFrame, horizon_seconds: int) ->
     return left.join(right, cond, "left_semi").select(*DELIVERY_COLUMNS)
 
 
+def feed_id(id_column: str) -> Column:
+    """The pass_id of a feed message from its message_id, or the other way round.
+
+    Load ids and message ids are 0 or more, so passes from the feed have negative
+    ids of their own, the same in every run and by every way into the pass table.
+    """
+    return F.lit(-1).cast("long") - F.col(id_column)
+
+
 def ingest_pass_messages(messages: DataFrame) -> DataFrame:
     """One typed row per feed message, with ``reject_reason`` NULL if valid."""
     return parse_feed(messages, keep=["message_id"]).select(*PARSED_COLUMNS)
@@ -68,10 +78,9 @@ def late_message_counts(messages: DataFrame, threshold: int = 60) -> DataFrame:
         F.max(delay).cast("long").alias("max_delay_seconds"))
 
 
-def new_feed_passes(passes: DataFrame, messages: DataFrame, first_new_id: int) -> DataFrame:
+def new_feed_passes(passes: DataFrame, messages: DataFrame) -> DataFrame:
     """Feed passes whose natural key (monitor, camera, car, action_time; NULL
-    equals NULL) is in no stored pass: the earliest delivery of each, with
-    ``pass_id = first_new_id + message_id``, unique and above every stored id."""
+    equals NULL) is in no stored pass: the earliest delivery of each."""
     feed = valid_feed_passes(messages)
     # Valid feed rows always have an action_time, a part of the key, so only
     # stored passes inside the feed's time span can match; the span becomes a
@@ -86,40 +95,58 @@ def new_feed_passes(passes: DataFrame, messages: DataFrame, first_new_id: int) -
     first = fresh.groupBy(*[F.col(c) for c in NATURAL_KEY]).agg(
         F.min(F.struct("message_id", "date", "speed", "road_id", "area_id")).alias("m"))
     return first.select(
-        (F.lit(first_new_id) + F.col("m.message_id")).cast("long").alias("pass_id"),
+        feed_id("m.message_id").alias("pass_id"),
         F.col("m.date").alias("date"), "monitor_id", "camera_id", "car", "action_time",
         F.col("m.speed").alias("speed"), F.col("m.road_id").alias("road_id"),
         F.col("m.area_id").alias("area_id"), F.lit("feed").alias("source"))
 
 
-def next_pass_id(passes: DataFrame) -> int:
-    """One more than the largest stored pass_id (0 for an empty table)."""
-    top = passes.agg(F.max("pass_id").alias("m")).collect()[0]["m"]
-    return 0 if top is None else int(top) + 1
-
-
 def merge_passes(passes: DataFrame, messages: DataFrame) -> DataFrame:
     """The pass table (each pass once, source 'table') plus the feed passes it
     lacks (source 'feed'). Merging the same feed into the result adds nothing."""
     stored = unique_passes(passes, *passes.columns)
     if "source" not in passes.columns:
         stored = stored.withColumn("source", F.lit("table"))
-    fresh = new_feed_passes(passes, messages, next_pass_id(passes))
+    fresh = new_feed_passes(passes, messages)
     return stored.unionByName(fresh)
 
 
+def land_parsed(parsed: DataFrame, pass_table: str, quarantine: str) -> None:
+    """Land parsed messages (with arrival_time and value), see ``land_messages``."""
+    ids = parsed.agg(F.min("message_id").alias("first"), F.max("message_id").alias("last")).first()
+    if ids.first is None and path_exists(parsed.sparkSession, pass_table):
+        return
+    # Only stored rows in the id range of the new ones can be the same messages; the scan skips other files.
+    first, last = ids.first or 0, ids.last or 0
+    valid = parsed_where(parsed, is_valid).withColumn("pass_id", feed_id("message_id")).select(*PASS_COLUMNS)
+    append_new(valid, pass_table, ["pass_id"], ["date"], F.col("pass_id").between(-1 - last, -1 - first))
+    quarantine_rejected(parsed, quarantine, F.col("message_id").between(first, last))
+
+
+def quarantine_rejected(parsed: DataFrame, quarantine: str, among: Column | None = None) -> None:
+    """Append the rejected messages that ``quarantine`` lacks, with their fields, reason and raw value."""
+    rejected = parsed_where(parsed, lambda r: ~is_valid(r)).select(*QUARANTINE_COLUMNS)
+    append_new(rejected, quarantine, ["message_id"], among=among)
+
+
 def land_messages(messages: DataFrame, pass_table: str, quarantine: str) -> None:
-    """Write valid feed passes to the pass table at ``pass_table``
-    (partitioned by ``date``) and rejected messages, with their reason and raw
-    value, to ``quarantine``. Rows already landed (same message_id) are not
-    written again, so a rerun over the same input adds nothing."""
-    parsed = parse_feed(messages, keep=["message_id", "arrival_time", "value"])
-    valid = parsed_where(parsed, is_valid).select(
-        *[c for c in PARSED_COLUMNS if c != "reject_reason"])
-    rejected = parsed_where(parsed, lambda r: ~is_valid(r)).select(
-        "message_id", "arrival_time", "value", "reject_reason")
-    append_new(valid, pass_table, ["message_id"], ["date"])
-    append_new(rejected, quarantine, ["message_id"])
+    """Write valid feed passes to the pass table at ``pass_table`` (partitioned by
+    ``date``), one row per message, and rejected messages to ``quarantine``.
+
+    Messages that landed before, in whatever way, are not written again, so a rerun
+    over the same input adds nothing. Rows have the columns of all passes; see
+    ``feed_id`` for their ids.
+    """
+    land_parsed(parse_feed(messages, keep=DELIVERY_COLUMNS), pass_table, quarantine)
+
+
+def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
+    """Every message landed so far, as ``ingest_pass_messages`` returns it."""
+    # The schema is given, since a feed may have had no valid line, or none to reject.
+    passes = spark.read.schema(PASS_SCHEMA).parquet(pass_table).where(F.col("pass_id") < 0) \
+        .withColumns({"message_id": feed_id("pass_id"), "reject_reason": F.lit(None).cast("string")})
+    rejected = spark.read.schema(PARSED_SCHEMA).parquet(quarantine)
+    return passes.select(*PARSED_COLUMNS).unionByName(rejected.select(*PARSED_COLUMNS))
 
 
 def merge_into_table(spark, pass_table: str, messages: DataFrame) -> None:
@@ -129,9 +156,9 @@ def merge_into_table(spark, pass_table: str, messages: DataFrame) -> None:
     New rows go into new files of the ``date`` partitions that gain rows;
     no other partition is touched, and a rerun finds nothing to add.
     """
-    stored = spark.read.parquet(pass_table)
-    fresh = new_feed_passes(stored, messages, next_pass_id(stored)).select(*PASS_COLUMNS)
-    fresh.write.mode("append").partitionBy("date").parquet(pass_table)
+    stored = spark.read.schema(PASS_SCHEMA).parquet(pass_table)
+    fresh = new_feed_passes(stored, messages).select(*PASS_COLUMNS)
+    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(pass_table)
 
 
 def _quality_counts(messages: DataFrame, horizon_seconds: int) -> tuple[DataFrame, dict[str, Column]]:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.functions.feed import is_valid, parse_feed, parsed_where
+from roadlens.functions.feed import parse_feed
 from roadlens.operators.common import unique_passes
-from roadlens.operators.ingest import merge_into_table
-from roadlens.sources.sinks import append_new, path_exists
+from roadlens.operators.ingest import DELIVERY_COLUMNS, merge_into_table, quarantine_rejected
+from roadlens.sources.sinks import path_exists
 from roadlens.sources.tables import PASS_SCHEMA
 
 SPEED_LIMIT = 120
@@ -50,10 +50,7 @@ def nightly_monitor_report(spark: SparkSession, pass_table: str, messages: DataF
     anew, so a rerun over the same feed writes no day again, and a run that broke
     off after the merge is made good by the next. Returns the report.
     """
-    parsed = parse_feed(messages, keep=["message_id", "arrival_time", "value"])
-    rejected = parsed_where(parsed, lambda r: ~is_valid(r)) \
-        .select("message_id", "arrival_time", "value", "reject_reason")
-    append_new(rejected, quarantine, ["message_id"])
+    quarantine_rejected(parse_feed(messages, keep=DELIVERY_COLUMNS), quarantine)
     merge_into_table(spark, pass_table, messages)
     passes = spark.read.schema(PASS_SCHEMA).parquet(pass_table)
     day = TC.utc_date(F.col("action_time")).alias("day")

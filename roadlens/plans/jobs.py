@@ -369,7 +369,10 @@ def sampled_car_details(spark: SparkSession, base: str) -> DataFrame:
 # --- the feed ----------------------------------------------------------------
 
 def ingest_pass_messages(spark: SparkSession, base: str) -> DataFrame:
-    return ingest.ingest_pass_messages(_t(spark, base).messages)
+    """Land the whole feed in a new pass table and quarantine and return what landed."""
+    d = _run_dir(spark, "ingest_pass_messages")
+    ingest.land_messages(_t(spark, base).messages, f"{d}/passes", f"{d}/quarantine")
+    return ingest.landed(spark, f"{d}/passes", f"{d}/quarantine")
 
 
 def late_message_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -455,7 +458,14 @@ def stream_land_passes(spark: SparkSession, base: str) -> DataFrame:
     d = _run_dir(spark, "stream_land_passes")
     SJ.run_to_end(SJ.start_landing(_feed(spark, base), f"{d}/passes", f"{d}/quarantine",
                                    f"{d}/checkpoint", available_now=True))
-    return SJ.landed(spark, f"{d}/passes", f"{d}/quarantine")
+    return ingest.landed(spark, f"{d}/passes", f"{d}/quarantine")
+
+
+def stream_monitor_outages(spark: SparkSession, base: str, max_silence: int = 6 * 3600) -> DataFrame:
+    d = _run_dir(spark, "stream_monitor_outages")
+    SJ.run_to_end(SJ.start_outages(_feed(spark, base), f"{d}/spans", f"{d}/checkpoint", max_silence,
+                                   available_now=True))
+    return SJ.outages(spark, f"{d}/spans", max_silence)
 
 
 def stream_watchlist_sightings(spark: SparkSession, base: str,

@@ -3,7 +3,7 @@ idempotent appends to Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,23 +82,25 @@ def replace_jdbc_batch(df: DataFrame, url: str, table: str, batch_id: int,
 
 
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
-               fmt: str = "parquet") -> None:
-    """Append the rows of ``df`` whose ``key`` is not yet in the table at
+               among: Column | None = None) -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in the Parquet table at
     ``path``; a rerun over the same input adds nothing.
 
     New rows go into new files, so only the partitions that gain rows are
     touched. The existing files are listed when the plan is built, so the
-    files being written are not read back.
+    files being written are not read back. ``among`` may narrow down the stored
+    rows that can have one of the new keys.
     """
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, path):
-        existing = spark.read.format(fmt).load(path).select(*key)
-        fresh = df.join(existing, key, "left_anti")
-    writer = fresh.write.mode("append").format(fmt)
+        existing = spark.read.schema(df.schema).parquet(path)
+        fresh = df.join((existing if among is None else existing.where(among)).select(*key), key, "left_anti") \
+            .select(*df.columns)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

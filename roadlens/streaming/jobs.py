@@ -4,8 +4,8 @@ Windowed totals are written per micro-batch as partial aggregates (a replayed
 batch replaces its own), older batches are added up into ever wider folders, and
 the final answer sums the partials. Every message therefore counts however late
 it arrives, and no window state has to be kept open for late data.
-Landing writes each micro-batch into partitions of its own, so a replay
-replaces them; alerts use the file sink, whose commit log makes each row land
+Landing adds the messages of a micro-batch that the pass table lacks, so a replay
+repeats none; alerts use the file sink, whose commit log makes each row land
 exactly once across restarts; retry removal checks each micro-batch against a
 log of earlier deliveries, and sightings of watched cars check only theirs.
 """
@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
 from roadlens.functions.feed import is_valid, parse_feed, parsed_where
 from roadlens.operators.common import bounded_broadcast
-from roadlens.operators.ingest import DELIVERY_COLUMNS, PARSED_COLUMNS, PARSED_SCHEMA, retry_copies
+from roadlens.operators.ingest import DELIVERY_COLUMNS, land_parsed, retry_copies
 from roadlens.session import kept
 from roadlens.sources.sinks import path_exists, replace_jdbc_batch
 from roadlens.streaming.batches import BatchTable, read_batches
@@ -168,39 +168,75 @@ def start_speeding_alerts(feed: DataFrame, out: str, checkpoint: str, limit: int
 
 def _landing_writer(pass_table: str, quarantine: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch, keep=["message_id", "arrival_time", "value"]).persist()
-        valid = parsed_where(parsed, is_valid) \
-            .select(*[c for c in PARSED_COLUMNS if c != "reject_reason"]) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(pass_table))
-        rejected = parsed_where(parsed, lambda r: ~is_valid(r)) \
-            .select(*PARSED_COLUMNS, "arrival_time", "value")
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        parsed = parse_feed(batch, keep=DELIVERY_COLUMNS).persist()
+        land_parsed(parsed, pass_table, quarantine)
         parsed.unpersist()
     return write
 
 
 def start_landing(feed: DataFrame, pass_table: str, quarantine: str, checkpoint: str,
                   available_now: bool = False, processing_time: str | None = "5 seconds"):
-    """Land the feed: valid passes into the pass table, partitioned by
-    ``date`` (and by ``batch_id`` below it), rejected messages with their
-    parsed fields, reason and raw value into the quarantine.
+    """Land the feed as ``land_messages`` does, into the same pass table and quarantine.
 
-    One query reads the source once and parses each micro-batch once. Every
-    write replaces only the partitions of its own batch, so a batch replayed
-    after a failure lands its rows exactly once.
+    One query reads the source once and parses each micro-batch once. A batch
+    replayed after a failure adds only the messages that did not land yet, so
+    each lands exactly once.
     """
     writer = feed.writeStream.foreachBatch(_landing_writer(pass_table, quarantine))
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def landed(spark: SparkSession, pass_table: str, quarantine: str) -> DataFrame:
-    """Everything landed so far, one row per message, as ``ingest_pass_messages``."""
-    # The schema is given, since a feed may have had no valid line, or none to reject.
-    passes = spark.read.schema(PARSED_SCHEMA).parquet(pass_table).select(*PARSED_COLUMNS)
-    rejected = spark.read.schema(PARSED_SCHEMA).parquet(quarantine).select(*PARSED_COLUMNS)
-    return passes.unionByName(rejected)
+# --- monitors that fell silent ------------------------------------------------
+
+SPAN_KEYS = ["monitor_id", "first_seen", "last_seen"]
+
+
+def _lively_spans(spans: DataFrame, max_silence: int) -> DataFrame:
+    """Spans of time joined wherever at most ``max_silence`` seconds lie between two of a monitor."""
+    order = Window.partitionBy("monitor_id").orderBy("first_seen", "last_seen")
+    so_far = F.max("last_seen").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    silent = F.unix_micros("first_seen") - F.unix_micros(so_far) > max_silence * 1_000_000
+    return (spans.withColumn("silent", F.coalesce(silent, F.lit(True)).cast("int"))
+            .withColumn("span", F.sum("silent").over(order)).groupBy("monitor_id", "span")
+            .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).select(*SPAN_KEYS))
+
+
+def _signs_of_life(batch: DataFrame, max_silence: int) -> DataFrame:
+    """The lively spans of a batch; rejected messages count for the monitor null."""
+    # Messages of one period of max_silence are never an outage apart, so each map task sends a row per period.
+    period = F.floor(F.unix_seconds("arrival_time") / F.lit(max_silence))
+    parsed = parse_feed(batch, keep=["message_id", "arrival_time"])
+    monitor = F.when(F.col("reject_reason").isNull(), F.col("monitor_id"))
+    return _lively_spans(
+        parsed.groupBy(monitor.alias("monitor_id"), period.alias("period")).agg(
+            F.min("arrival_time").alias("first_seen"), F.max("arrival_time").alias("last_seen")), max_silence)
+
+
+def start_outages(feed: DataFrame, out: str, checkpoint: str, max_silence: int = 6 * 3600,
+                  available_now: bool = False, processing_time: str | None = "5 seconds"):
+    """Follow which monitors send valid messages, and when.
+
+    Kept are only the spans in which a monitor was never silent for more than
+    ``max_silence`` seconds (at least 1). Spans of different batches can be joined in any order,
+    so late and replayed batches give the same result.
+    """
+    table = BatchTable(out, lambda spans: _lively_spans(spans, max_silence))
+    writer = feed.writeStream.foreachBatch(
+        lambda batch, batch_id: table.write(_signs_of_life(batch, max_silence), batch_id))
+    return _start(writer, checkpoint, available_now, processing_time)
+
+
+def outages(spark: SparkSession, out: str, max_silence: int = 6 * 3600) -> DataFrame:
+    """Each monitor's outages so far: when it was last seen, and when it came back (null while it is silent).
+
+    A silence without an end is measured up to the latest message of all.
+    """
+    spans = _lively_spans(read_batches(spark, out), max_silence)
+    now = spans.agg(F.max("last_seen")).first()[0]      # one value
+    back = F.lead("first_seen").over(Window.partitionBy("monitor_id").orderBy("first_seen"))
+    silence = F.unix_micros(F.coalesce("back_at", F.lit(now))) - F.unix_micros("last_seen")
+    return spans.where("monitor_id is not null").withColumn("back_at", back) \
+        .where(silence > max_silence * 1_000_000).select("monitor_id", "last_seen", "back_at")
 
 
 # --- producer retries -------------------------------------------------------

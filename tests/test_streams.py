@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
 from fixtures import messages
-from roadlens.operators import cars
+from roadlens.operators import cars, flow, ingest
 from roadlens.plans.expected_sql import expected_sql
 from roadlens.sources.tables import Tables
 from roadlens.streaming import feed as SF
@@ -92,7 +92,7 @@ def test_landing_restart(spark, dataset, scratch_dir):
     passes, quarantine, ck = f"{scratch_dir}/p", f"{scratch_dir}/q", f"{scratch_dir}/ck"
     _two_runs(spark, dataset, scratch_dir,
               lambda f: SJ.start_landing(f, passes, quarantine, ck, available_now=True))
-    _check(SJ.landed(spark, passes, quarantine), dataset, "stream_land_passes")
+    _check(ingest.landed(spark, passes, quarantine), dataset, "stream_land_passes")
     assert "date=2024-03-01" in " ".join(os.listdir(passes))
 
 
@@ -109,7 +109,56 @@ def test_replayed_landing_batch_lands_once(spark, dataset, scratch_dir):
     msgs = Tables(spark, dataset).messages
     write(msgs, 0)
     write(msgs, 0)
-    _check(SJ.landed(spark, passes, quarantine), dataset, "stream_land_passes")
+    _check(ingest.landed(spark, passes, quarantine), dataset, "stream_land_passes")
+
+
+def test_all_ways_into_the_pass_table_share_it(spark, dataset, scratch_dir):
+    """Merged, landed in one go and landed as a stream, a message is one pass."""
+    t, table, quarantine = Tables(spark, dataset), f"{scratch_dir}/p", f"{scratch_dir}/q"
+    t.passes.write.partitionBy("date").parquet(table)
+    stored = t.passes.count()
+    half = t.messages.where("message_id % 2 = 0")
+    valid = ingest.valid_feed_passes(t.messages).count()
+
+    def rows():
+        return spark.read.schema(t.passes.schema).parquet(table)
+
+    ingest.merge_into_table(spark, table, half)
+    assert stored < rows().count() < stored + valid
+    ingest.land_messages(half, table, quarantine)
+    for _ in range(2):
+        SJ._landing_writer(table, quarantine)(t.messages, 0)
+        ingest.land_messages(half, table, quarantine)
+        ingest.merge_into_table(spark, table, t.messages)
+        assert rows().count() == stored + valid
+    _check(ingest.landed(spark, table, quarantine), dataset, "stream_land_passes")
+    counted = {r.monitor_id: r[1] for r in flow.monitor_flow(rows()).collect()}
+    plain = rows().select("monitor_id", "pass_id").distinct().groupBy("monitor_id").count().collect()
+    assert counted == {r.monitor_id: r[1] for r in plain}
+
+
+def test_outages_restart(spark, dataset, scratch_dir):
+    out, ck = f"{scratch_dir}/o", f"{scratch_dir}/ck"
+    _two_runs(spark, dataset, scratch_dir, lambda f: SJ.start_outages(f, out, ck, available_now=True))
+    _check(SJ.outages(spark, out), dataset, "stream_monitor_outages")
+
+
+def test_outages_in_any_order_of_messages(spark, scratch_dir):
+    """Lines made up for the test: a late batch ends one outage early and splits another."""
+    line = "2024-01-01\t{}\t00011\tA1\t2024-01-01 00:00:00\t50\t1\t01"
+    seen = [("0001", "2024-01-01 00:00:00"), ("0001", "2024-01-01 06:00:00"), ("0001", "2024-01-01 12:00:01"),
+            ("0002", "2024-01-01 01:00:00"), ("0002", "2024-01-01 20:00:00"), ("0002", "2024-01-01 08:00:00"),
+            ("x", "2024-01-01 18:00:02"), ("0003", "2024-01-01 15:00:00")]
+    want = {("0001", 6, 12), ("0001", 12, None), ("0002", 1, 8), ("0002", 8, 20)}
+    rows = messages(spark, [line.format(m) for m, _ in seen], [when for _, when in seen])
+    for name, parts in (("a", ["message_id <= 4", "message_id > 4"]), ("b", ["message_id > 5", "message_id <= 5"]),
+                        ("c", [f"message_id = {i}" for i in (8, 3, 6, 1, 7, 5, 2, 4)])):
+        table = BatchTable(f"{scratch_dir}/{name}", lambda spans: SJ._lively_spans(spans, 21600), width=2)
+        for number, part in enumerate(parts):
+            table.write(SJ._signs_of_life(rows.where(part), 21600), number)
+        got = {(r.monitor_id, r.last_seen.hour, r.back_at and r.back_at.hour)
+               for r in SJ.outages(spark, f"{scratch_dir}/{name}").collect()}
+        assert got == want
 
 
 def test_windows_apart_from_each_other(spark):
@@ -169,5 +218,5 @@ def test_folders_stay_few_over_many_batches_and_a_restart(spark, scratch_dir):
 def test_feed_of_rejected_lines_reads_back(spark, scratch_dir):
     bad = messages(spark, ["", "x\ty"])
     SJ._landing_writer(f"{scratch_dir}/p", f"{scratch_dir}/q")(bad, 0)
-    got = SJ.landed(spark, f"{scratch_dir}/p", f"{scratch_dir}/q").collect()
+    got = ingest.landed(spark, f"{scratch_dir}/p", f"{scratch_dir}/q").collect()
     assert sorted((r.message_id, r.reject_reason) for r in got) == [(1, "field_count"), (2, "field_count")]
