@@ -38,7 +38,6 @@ GENERATORS = {
 }
 KINDS = BASE_KINDS + list(GENERATORS)
 CONTEXT = 24              # characters looked at before a proposal
-TRAINING_ROWS = 20_000    # proposals the trees are fitted on at most
 PRECISION = 0.9           # share of confirmed held-out proposals that a threshold must reach
 
 
@@ -111,28 +110,30 @@ FEATURES = ["length", "digits", "gaps", "dashes", "dots", "brackets", "plus", "l
 
 
 def fit_trees(found: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Boosted trees and a threshold per generator, from at most TRAINING_ROWS proposals.
+    """Boosted trees and a threshold per generator, from all proposals.
 
-    The rows are those with the smallest hash of their place, so the sample is
-    the same on every run. A quarter is held out; a generator's threshold is
-    the lowest score from which PRECISION of its held-out proposals are
-    confirmed. None if the texts hold no examples of both kinds.
+    Proposals that look the same are one row that weighs as many, so the rows to
+    learn from are few however many texts there are. A quarter, chosen by the hash
+    of a proposal's place, is held out; a generator's threshold is the lowest score
+    from which PRECISION of its held-out proposals are confirmed. None if the texts
+    hold no examples of both kinds.
     """
-    place = F.xxhash64("doc_id", "span.start", "span.kind")
-    rows = (found.withColumn("place", place).orderBy("place").limit(TRAINING_ROWS)
-            .select("place", F.col("span.kind").alias("kind"),
-                    F.col("confirmed").cast("double").alias("label"), *FEATURES))
+    held_out = F.pmod(F.xxhash64("doc_id", "span.start", "span.kind"), F.lit(4)) == 0
+    look = ["held_out", "kind", "label", *FEATURES]
+    rows = (found.select(held_out.alias("held_out"), F.col("span.kind").alias("kind"),
+                         F.col("confirmed").cast("double").alias("label"), *FEATURES)
+            .groupBy(*look).agg(F.count(F.lit(1)).cast("double").alias("weight")).sortWithinPartitions(*look))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    rows = rows.select("place", "kind", "label", "features").persist()
-    train, held = rows.where(F.pmod("place", F.lit(4)) != 0), rows.where(F.pmod("place", F.lit(4)) == 0)
+    rows = rows.select("held_out", "kind", "label", "weight", "features").persist()
+    train, held = rows.where("not held_out"), rows.where("held_out")
     try:
         if train.agg(F.countDistinct("label")).first()[0] < 2:
             return None
-        model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7).fit(train)
+        model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(train)
         scored = model.transform(held).select(
-            "kind", F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
-        steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("yes"),
-                                                    F.count(F.lit(1)).alias("all")).collect()
+            "kind", F.round(vector_to_array("probability")[1], 2).alias("score"), "label", "weight")
+        steps = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("yes"),
+                                                    F.sum("weight").alias("all")).collect()
     finally:
         rows.unpersist()
     thresholds = {}
