@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.operators.common import unique_passes
+from roadlens.operators.common import spread
 
 _BLOCK = 64      # bytes of a SHA-256 block
 
@@ -28,12 +28,15 @@ def shareable_passes(passes: DataFrame, secret: str, min_cars: int = 5) -> DataF
     hashes, so trying all plates finds none without ``secret``; whoever keeps the
     secret can make the same tokens again.
     """
+    # Repeated passes share monitor and hour, so one shuffle serves their removal and the count of cars.
+    hour = ["monitor_id", "hour"]
+    rows = spread(passes.where("car is not null").select(
+        "pass_id", "monitor_id", "car", "action_time", "road_id", "area_id", "speed",
+        TC.bucket_start(F.col("action_time"), 3600).alias("hour")), *hour).distinct()
+    by_hour = Window.partitionBy(*hour)
+    counted = rows.withColumn("nth_car", F.dense_rank().over(by_hour.orderBy("car"))) \
+        .withColumn("cars", F.max("nth_car").over(by_hour))
     day = TC.utc_date(F.col("action_time")).cast("string")
-    rows = unique_passes(passes.where("car is not null"), "monitor_id", "car", "action_time", "road_id", "area_id",
-                         "speed").select(
-        TC.bucket_start(F.col("action_time"), 3600).alias("hour"), "monitor_id", "road_id", "area_id", "speed",
+    return counted.where(F.col("cars") >= min_cars).select(
+        "hour", "monitor_id", "road_id", "area_id", "speed",
         keyed_hash(secret, F.concat_ws(" ", day, "car")).alias("car_token"))
-    busy = rows.select("monitor_id", "hour", "car_token").distinct().groupBy("monitor_id", "hour") \
-        .agg(F.count(F.lit(1)).alias("cars")).where(F.col("cars") >= min_cars)
-    return rows.join(busy, ["monitor_id", "hour"], "left_semi") \
-        .select("hour", "monitor_id", "road_id", "area_id", "speed", "car_token")

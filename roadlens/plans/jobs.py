@@ -225,7 +225,9 @@ def complete_pass_locations(spark: SparkSession, base: str) -> DataFrame:
 def shareable_passes(spark: SparkSession, base: str, secret: str | None = None, min_cars: int = 5) -> DataFrame:
     """The passes to publish, written as a table of their own; without ``secret``, a new random one is used."""
     path = _run_dir(spark, "shareable_passes")
-    sharing.shareable_passes(_t(spark, base).passes, secret or secrets.token_hex(32), min_cars).write.parquet(path)
+    # Tokens are most of the table; as hex texts they take half the space in this format.
+    sharing.shareable_passes(_t(spark, base).passes, secret or secrets.token_hex(32), min_cars) \
+        .write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from fixtures import BEGIN, edge_areas, edge_passes
+from roadlens.operators import common
 from roadlens.operators.repair import clean_passes, complete_locations
 from roadlens.operators.sharing import keyed_hash, shareable_passes
 from roadlens.sources.sinks import write_by_date
@@ -73,3 +74,19 @@ def test_tokens_last_a_day_and_quiet_hours_are_withheld(spark):
     assert {r.car_token for r in shareable_passes(df.where("car <> 'b'"), "made-up secret", 1).collect()} \
         < {r.car_token for r in got}
     assert not {r.car_token for r in shareable_passes(df, "another").collect()} & {r.car_token for r in got}
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_published_passes_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    assert _shuffles(shareable_passes(_rows(spark, ["A", "B"]), "secret", 2)) == 1
+
+
+def test_cleaning_takes_more_tasks_for_more_passes(spark, monkeypatch):
+    """A task removes repeats among about TASK_ROWS passes, however large the table is."""
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    clean = clean_passes(_rows(spark, ["京A12345"] * 95))
+    assert clean.rdd.getNumPartitions() == 10 and clean.count() == 95
