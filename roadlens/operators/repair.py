@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
-from roadlens.operators.common import bounded_broadcast, unique_passes
+from roadlens.operators.common import bounded_broadcast, spread, unique_passes
 from roadlens.sources.tables import PASS_COLUMNS
 
 # A region character, a letter and five letters or digits, with no more of them behind.
@@ -26,7 +26,7 @@ def clean_passes(passes: DataFrame) -> DataFrame:
         "date": TC.utc_date(F.col("action_time")),
         "car": F.when(plate != "", plate),
         "speed": F.when(~F.col("speed").isin(*FAULTY_SPEEDS), F.col("speed"))})
-    return unique_passes(clean, *PASS_COLUMNS)
+    return spread(clean.select(*PASS_COLUMNS), "pass_id").distinct()
 
 
 def _usual(known: DataFrame, column: str) -> DataFrame:
