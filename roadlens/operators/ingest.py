@@ -89,7 +89,6 @@ def new_feed_passes(passes: DataFrame, messages: DataFrame) -> DataFrame:
     stored = passes.select(*NATURAL_KEY)
     if span.lo is not None:
         stored = stored.where(F.col("action_time").between(F.lit(span.lo), F.lit(span.hi)))
-    stored = stored.distinct()
     cond = [feed[c].eqNullSafe(stored[c]) for c in NATURAL_KEY]
     fresh = feed.join(stored, cond, "left_anti")
     first = fresh.groupBy(*[F.col(c) for c in NATURAL_KEY]).agg(

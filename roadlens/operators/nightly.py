@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import timecols as TC
 from roadlens.functions.feed import parse_feed
-from roadlens.operators.common import unique_passes
+from roadlens.operators.common import spread, unique_passes
 from roadlens.operators.ingest import DELIVERY_COLUMNS, merge_into_table, quarantine_rejected
 from roadlens.sources.sinks import path_exists
 from roadlens.sources.tables import PASS_SCHEMA
@@ -21,22 +21,21 @@ def monitor_days(passes: DataFrame, registry: DataFrame) -> DataFrame:
     A camera is silent if it is registered at the monitor and took no photograph
     there that day.
     """
-    day = TC.utc_date(F.col("action_time"))
-    p = unique_passes(passes, "monitor_id", "camera_id", "car", "speed", "action_time").withColumn("day", day)
-    # Cars and cameras are counted apart from each other, each after its own removal of repeats.
-    totals = p.groupBy("day", "monitor_id").agg(
+    place = ["day", "monitor_id"]
+    rows = passes.withColumn("day", TC.utc_date(F.col("action_time")))
+    # Repeated passes share day and monitor, so their removal and the totals need one shuffle.
+    p = spread(rows.select("pass_id", *place, "car", "speed"), *place).distinct()
+    totals = p.groupBy(*place).agg(
         F.count(F.lit(1)).alias("passes"), F.count_if(F.col("speed") > SPEED_LIMIT).alias("speeding"),
-        F.avg("speed").alias("avg_speed"))
-    cars = p.where("car is not null").select("day", "monitor_id", "car").distinct() \
-        .groupBy("day", "monitor_id").agg(F.count(F.lit(1)).alias("cars"))
+        F.avg("speed").alias("avg_speed"), F.count_distinct("car").alias("cars"))
     cameras = registry.select("monitor_id", "camera_id").distinct()
     registered = cameras.groupBy("monitor_id").agg(F.count(F.lit(1)).alias("registered_cameras"))
-    active = p.select("day", "monitor_id", "camera_id").distinct().join(cameras, ["monitor_id", "camera_id"]) \
+    active = rows.select("day", "monitor_id", "camera_id").distinct().join(cameras, ["monitor_id", "camera_id"]) \
         .groupBy("day", "monitor_id").agg(F.count(F.lit(1)).alias("active"))
     zero = F.lit(0).cast("long")
-    return totals.join(cars, ["day", "monitor_id"], "left").join(active, ["day", "monitor_id"], "left") \
+    return totals.join(active, ["day", "monitor_id"], "left") \
         .join(registered, "monitor_id", "left").select(
-            "day", "monitor_id", "passes", F.coalesce("cars", zero).alias("cars"), "speeding", "avg_speed",
+            "day", "monitor_id", "passes", "cars", "speeding", "avg_speed",
             F.coalesce("registered_cameras", zero).alias("registered_cameras"),
             (F.coalesce("registered_cameras", zero) - F.coalesce("active", zero)).alias("silent_cameras"))
 
@@ -54,10 +53,12 @@ def nightly_monitor_report(spark: SparkSession, pass_table: str, messages: DataF
     merge_into_table(spark, pass_table, messages)
     passes = spark.read.schema(PASS_SCHEMA).parquet(pass_table)
     day = TC.utc_date(F.col("action_time")).alias("day")
-    behind = unique_passes(passes, "action_time").groupBy(day).agg(F.count(F.lit(1)).alias("now"))
     if path_exists(spark, report):
         reported = spark.read.parquet(report).groupBy("day").agg(F.sum("passes").alias("then"))
-        behind = behind.join(reported, "day", "left").where("then is null or then <> now")
+        behind = unique_passes(passes, "action_time").groupBy(day).agg(F.count(F.lit(1)).alias("now")) \
+            .join(reported, "day", "left").where("then is null or then <> now")
+    else:
+        behind = passes.select(day).distinct()
     days = [r.day for r in behind.select("day").collect()]      # a row per day
     if days:
         (monitor_days(passes.where(day.isin(days)), registry).repartition("day")

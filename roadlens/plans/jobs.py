@@ -399,7 +399,7 @@ def nightly_monitor_report(spark: SparkSession, base: str) -> DataFrame:
     """The nightly run over a copy of the pass table, partitioned by date."""
     t = _t(spark, base)
     d = _run_dir(spark, "nightly_monitor_report")
-    t.passes.repartition("date").write.partitionBy("date").parquet(f"{d}/passes")
+    t.passes.write.partitionBy("date").parquet(f"{d}/passes")
     return nightly.nightly_monitor_report(spark, f"{d}/passes", t.messages, t.registry, f"{d}/quarantine",
                                           f"{d}/report")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from fixtures import edge_passes, edge_registry, feed_line, messages
-from roadlens.operators.nightly import nightly_monitor_report
+from roadlens.operators import common
+from roadlens.operators.nightly import monitor_days, nightly_monitor_report
 
 
 def _files(folder):
@@ -36,3 +37,12 @@ def test_only_days_with_new_passes_are_reported_anew(spark, scratch_dir):
     assert run(["bad line", feed_line(new), feed_line(new)]) == second
     assert _files(report) == after and set(_files(table)) >= set(stored)
     assert spark.read.parquet(table).count() == 10 and spark.read.parquet(quarantine).count() == 1
+
+
+def test_a_report_shuffles_whole_passes_once(spark, monkeypatch):
+    """Removal of repeats, totals and vehicles share one shuffle; the others are of cameras and monitors."""
+    monkeypatch.setattr(common, "TASK_ROWS", 1)
+    plan = monitor_days(edge_passes(spark), edge_registry(spark))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert not [line for line in shuffles if "pass_id" in line or "car#" in line]
+    assert len([line for line in shuffles if "REPARTITION_BY_NUM" in line]) == 1
