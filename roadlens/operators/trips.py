@@ -13,11 +13,12 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.common import DateLike
-from roadlens.operators.tracks import CHUNK_SECONDS, track_passes
+from roadlens.operators.common import DateLike, in_dates
+from roadlens.operators.tracks import CHUNK_SECONDS
 from roadlens.session import StepFolder
 
 MAX_GAP = 1800
+BLOCK = 1000      # places of a track that are looked at together
 
 
 def trip_passes(passes: DataFrame, max_gap: int = MAX_GAP, start: DateLike = None,
@@ -28,8 +29,11 @@ def trip_passes(passes: DataFrame, max_gap: int = MAX_GAP, start: DateLike = Non
     """
     micros = F.unix_micros("action_time")
     pause = F.lit(max_gap * 1_000_000)
-    p = track_passes(passes, start, end) \
-        .withColumn("chunk", F.floor(F.unix_seconds("action_time") / F.lit(CHUNK_SECONDS)))
+    # Repeated passes share car and hour, so their removal and the order within the hour need one shuffle.
+    p = in_dates(passes, start, end).where("car is not null").select(
+        "pass_id", "car", "monitor_id", "action_time",
+        F.floor(F.unix_seconds("action_time") / F.lit(CHUNK_SECONDS)).alias("chunk")) \
+        .repartition("car", "chunk").distinct()
     order = Window.partitionBy("car", "chunk").orderBy("action_time", "pass_id")
     p = p.withColumns({"pos": F.row_number().over(order),
                        "pauses": F.when(micros - F.lag(micros).over(order) > pause, 1).otherwise(0)}) \
@@ -74,30 +78,33 @@ def frequent_routes(passes: DataFrame, min_cars: int = 10, max_gap: int = MAX_GA
     Routes grow by one monitor at a time. A route can only be frequent if it is
     without its first and without its last monitor too, so a longer one is tried
     only where two frequent ones overlap, and rare routes drop out early. Places
-    are joined by (car, pos), which spreads even a plate that holds most passes.
+    meet the next ones in blocks of a track, which spreads even a plate that holds most passes.
     The work ends with the longest frequent route, of whatever length.
 
     ``cars`` and ``trips`` count those that contain the route, however often.
     """
     steps = StepFolder(passes.sparkSession, "frequent_routes")
-    places = steps.store(trip_passes(passes, max_gap, start, end)
-                         .select("car", "trip", "pos", F.array("monitor_id").alias("route")), "places 1")
+    places = trip_passes(passes, max_gap, start, end).select("car", "trip", "pos", F.array("monitor_id").alias("route"))
     found = None
+    own = F.floor(F.col("pos") / BLOCK)
+    order = Window.partitionBy("car", "block").orderBy("pos")
     for size in count(2):
-        ahead = places.select("car", "trip", (F.col("pos") - 1).alias("pos"),
-                              F.element_at("route", -1).alias("next"))
-        longer = places.join(ahead, ["car", "trip", "pos"]) \
-            .select("car", "trip", "pos", F.array_append("route", F.col("next")).alias("route"))
-        per_car = longer.select("route", "car", "trip").distinct() \
+        # The first place of a block is also the last of the block before, so each place meets the next one.
+        blocks = places.withColumn("block", F.explode(
+            F.when(F.col("pos") % BLOCK == 0, F.array(own - 1, own)).otherwise(F.array(own))))
+        longer = steps.store(
+            blocks.withColumn("next", F.lead(F.struct("trip", "pos", F.element_at("route", -1).alias("monitor"))).over(order))
+            .where((F.col("block") == own) & (F.col("next.trip") == F.col("trip")) & (F.col("next.pos") == F.col("pos") + 1))
+            .select("car", "trip", "pos", F.array_append("route", F.col("next.monitor")).alias("route")), f"places {size}")
+        steps.drop(f"places {size - 1}")
+        per_car = longer.select("route", "car", "trip").repartition("route", "car").distinct() \
             .groupBy("route", "car").agg(F.count(F.lit(1)).alias("trips"))
         frequent = steps.store(per_car.groupBy("route").agg(
             F.count(F.lit(1)).alias("cars"), F.sum("trips").alias("trips")).where(F.col("cars") >= min_cars),
             f"routes {size}")
         found = frequent if found is None else found.union(frequent)
-        last = frequent.isEmpty()
-        if not last:
-            places = steps.store(longer.join(frequent.select("route"), "route"), f"places {size}")
-        steps.drop(f"places {size - 1}")
-        if last:
+        if frequent.isEmpty():
+            steps.drop(f"places {size}")
             return found.select(F.array_join("route", ",").alias("route"), F.size("route").alias("steps"),
                                 "cars", "trips")
+        places = longer.join(frequent.select("route"), "route")

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from fixtures import BEGIN, UTC, made_up_passes
+from fixtures import BEGIN, UTC, edge_passes, made_up_passes
 from roadlens.operators import tracks, trips
 from roadlens.sources.tables import PASS_SCHEMA
 
@@ -75,3 +75,14 @@ def test_one_long_route_shared_by_all(spark):
 def test_no_passes(spark):
     empty = spark.createDataFrame([], PASS_SCHEMA)
     assert trips.car_trips(empty).count() == trips.frequent_routes(empty).count() == 0
+
+
+def test_repeats_are_removed_where_an_hour_is_put_in_order(spark):
+    plan = trips.trip_passes(edge_passes(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(pass_id" not in plan
+
+
+def test_routes_cross_the_blocks_of_a_track(spark, monkeypatch):
+    whole = sorted(map(tuple, trips.frequent_routes(edge_passes(spark), 1).collect()))
+    monkeypatch.setattr(trips, "BLOCK", 2)
+    assert whole and sorted(map(tuple, trips.frequent_routes(edge_passes(spark), 1).collect())) == whole
