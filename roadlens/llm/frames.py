@@ -27,8 +27,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def map_rows(df: DataFrame, schema: str,
-             rows: Callable[[list[dict]], Iterable[tuple]]) -> DataFrame:
-    """Apply ``rows`` to pieces of ``df`` of about CHUNK_CHARS characters of text.
+             rows: Callable[[list[dict]], Iterable[tuple]], chars: int = CHUNK_CHARS) -> DataFrame:
+    """Apply ``rows`` to pieces of ``df`` of about ``chars`` characters of text.
 
     ``df`` has a text column; a piece is a list of dicts, and a single very
     long text is a piece of its own, so memory follows the longest text and
@@ -39,7 +39,7 @@ def map_rows(df: DataFrame, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in _pieces(batch):
+            for piece in _pieces(batch, chars):
                 found = list(rows(piece))
                 if found:
                     columns = zip(*found)
@@ -50,14 +50,14 @@ def map_rows(df: DataFrame, schema: str,
     return df.mapInArrow(run, schema)
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[list[dict]]:
+def _pieces(batch: pa.RecordBatch, chars: int) -> Iterator[list[dict]]:
     step = 64
     piece, size = [], 0
     for at in range(0, batch.num_rows, step):
         for row in batch.slice(at, step).to_pylist():
             piece.append(row)
             size += len(row["text"] or "")
-            if size >= CHUNK_CHARS:
+            if size >= chars:
                 yield piece
                 piece, size = [], 0
     if piece:

@@ -5,21 +5,24 @@ from the start to every place; read backward from the end, these scores are
 exact estimates of what is still to come, so an A* search yields the
 segmentations one by one, best first, without exploring any other path. Pieces
 never cross from one word into the next, so a text's segmentations combine
-those of its words, and each distinct word is searched once.
+those of its words. Each distinct word is searched once for its best path and
+the distance of the next; the n best of a text differ only in the n - 1 words
+where that distance is smallest, so only these are searched further.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, count, islice
 from operator import add, itemgetter
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +32,29 @@ from roadlens.llm.frames import id_and_text, map_rows
 SPACE = "▁"          # how pieces write a space
 # A word with the spaces before it. Line ends are pieces of their own.
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-CACHED_WORDS, CACHED_PARTS = 700_000, 200_000
+# Words, their ids, and parts of words that a task remembers before it starts afresh.
+CACHED_WORDS, CACHED_IDS, CACHED_PARTS = 500_000, 6_000_000, 100_000
 LONG_WORD = 20       # characters from which a word is cut where no piece spans
+TOGETHER = 2_000_000  # characters of text whose new words are searched together
+
+
+class IdLists:
+    """Numbered lists of ids, end to end in one array."""
+
+    def __init__(self):
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, lists: list[Sequence[int]]) -> None:
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32)])
+        self.ends = np.concatenate([self.ends, ends])
+
+    def joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the lists with these numbers, one after the other, and where each list ends."""
+        starts = self.ends[numbers]
+        sizes = self.ends[numbers + 1] - starts
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())], ends
 
 
 def model_path(name: str = "piece_bpe_32k.model", folder: str | None = None) -> str:
@@ -69,7 +93,15 @@ class PieceLattice:
         self.line = own.encode("\n")           # a space and the line end
         self.latest: tuple[str, list[float], list[list[tuple]]] = ("", [0.0], [[]])
         self.best: dict[str, tuple[tuple[int, ...], float, float]] = {}
-        self.whole: dict[str, tuple[tuple[int, ...], tuple[int, ...], float, float]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no words: each gets the next number when it is first looked up."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.words: list[str] = []
+        self.own_lists, self.best_lists = IdLists(), IdLists()
+        self.scores = self.gaps = np.zeros(0)
+        self.further: dict[tuple[str, int], list[tuple[float, Sequence[int]]]] = {}
 
     def _bytes(self, char: str) -> tuple[tuple[int, ...], float]:
         """An unknown character as byte pieces."""
@@ -173,60 +205,115 @@ class PieceLattice:
         return [(ids or self.line[:1]) if w[0] == " " else ids[len(self.line):] for w, ids in zip(words, found)]
 
     def _best(self, word: str) -> tuple[tuple[int, ...], float, float]:
-        ids, score, gap = next(self.paths(word))
-        return tuple(ids), score, gap
-
-    def word(self, word: str) -> tuple[tuple[int, ...], float, float]:
-        """A word's best ids and score, and how far the second best score is below it."""
-        parts = self.parts(word) if len(word) > LONG_WORD else ()
+        """The best path's ids and score, and the cheapest step off it, with which the second best path begins."""
+        ahead, edges = self._forward(word)
+        ids: list[int] = []
+        gap, end = math.inf, len(word)
+        while end:
+            into = edges[end]
+            best, end, piece = into[0]
+            if type(piece) is int:
+                ids.append(piece)
+            else:
+                ids += piece[::-1]
+            for i in range(1, len(into)):
+                lost = best - into[i][0]
+                if lost < gap:
+                    gap = lost
+        return tuple(ids[::-1]), ahead[-1], gap
+
+    def _parts(self, word: str) -> list[tuple[str, tuple[int, ...], float, float]]:
+        """The parts of a long word, each with its best ids and score and the distance of the next."""
+        parts = self.parts(word) if len(word) > LONG_WORD else [word]
         if len(parts) < 2:
-            return self._best(word)
+            return [(word, *self._best(word))]
         if len(self.best) >= CACHED_PARTS:
             self.best.clear()
         for part in parts:
             if part not in self.best:
                 self.best[part] = self._best(part)
-        ids, scores, gaps = zip(*map(self.best.__getitem__, parts))
-        return tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int], float, float]]:
-        """Per text: its ids by the model's library, the best path's ids and score, and how far the next score is below.
+        return [(part, *self.best[part]) for part in parts]
 
-        Words are kept for later texts, but for long ones.
-        """
-        split = [WORD.findall(" " + text) if text else [] for text in texts]
-        if len(self.whole) >= CACHED_WORDS:
-            self.whole.clear()
-        whole = self.whole
-        new = sorted(set(chain.from_iterable(split)).difference(whole))
-        whole.update((word, (tuple(own), *self.word(word))) for word, own in zip(new, self.own_ids(new)))
-        for words in split:
-            if words:
-                own, ids, scores, gaps = zip(*map(whole.__getitem__, words))
-                yield list(chain.from_iterable(own)), list(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+    def word(self, word: str) -> tuple[Sequence[int], float, float]:
+        """A word's best ids and score, and how far the second best score is below it."""
+        if len(word) <= LONG_WORD:
+            return self._best(word)
+        _, ids, scores, gaps = zip(*self._parts(word))
+        return list(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+
+    def _ways(self, word: str, n: int) -> list[tuple[float, Sequence[int]]]:
+        """The ``n`` best segmentations of a word: how far each scores below the best, and its ids."""
+        found = self.further.get((word, n))
+        if found is None:
+            parts = self._parts(word) if len(word) > LONG_WORD else ()
+            if len(parts) < 2:
+                paths, _, losses = zip(*self.paths(word, n))
+                found = list(zip((0.0, *losses), paths))
             else:
-                yield [], [], 0.0, math.inf
-        for word in new:
-            if len(word) > 64:
-                del whole[word]
-
-    def n_best(self, text: str, n: int) -> list[tuple[list[int], float]]:
-        """The ``n`` best segmentations of a text with their scores, best first."""
-        if not text:
-            return [([], 0.0)]
-        kept: list[tuple[tuple, float]] = [((), 0.0)]
-        for word in WORD.findall(" " + text):
-            options = list(self.paths(word, n))
-            kept = heapq.nlargest(n, (((path, ids), total + score) for path, total in kept
-                                      for ids, score, _ in options), key=lambda x: x[1])
-        out = []
-        for path, total in kept:
-            parts = []
-            while path:
-                path, ids = path
-                parts.append(ids)
-            out.append((list(chain.from_iterable(reversed(parts))), total))
-        return out
+                names, ids, _, gaps = zip(*parts)
+                found = [(lost, list(chain.from_iterable({**dict(enumerate(ids)), **dict(changes)}.values())))
+                         for lost, changes in self._combined(names.__getitem__, np.array(gaps), n)]
+            if len(self.further) >= CACHED_PARTS:
+                self.further.clear()
+            if len(word) <= 64:
+                self.further[word, n] = found
+        return found
+
+    def _combined(self, word_at: Callable[[int], str], gaps: np.ndarray, n: int) -> list[tuple[float, tuple]]:
+        """The ``n`` best segmentations of words in a row, as changes of the best one.
+
+        Each is how far it scores below the best, and (place, ids) of the words that differ.
+        Changing one of the n - 1 words with the smallest gaps costs no more than
+        changing any other, so no other word needs to change.
+        """
+        kept: list[tuple[float, tuple]] = [(0.0, ())]
+        for place in np.argsort(gaps, kind="stable")[:n - 1].tolist():
+            if gaps[place] == math.inf or len(kept) == n and gaps[place] >= kept[-1][0]:
+                break
+            best, *others = self._ways(word_at(place), n)
+            kept += [(lost + more, (*changes, (place, ids))) for lost, changes in kept for more, ids in others]
+            kept = sorted(kept, key=itemgetter(0))[:n]
+        return kept
+
+    def _search_new(self) -> None:
+        """Search the words numbered since the last call, in sorted order, as common beginnings share a lattice."""
+        new = list(islice(self.numbers, len(self.words), None))
+        found = dict.fromkeys(sorted(new))
+        for word in found:
+            found[word] = self.word(word)
+        if new:
+            ids, scores, gaps = zip(*map(found.__getitem__, new))
+            self.words += new
+            self.own_lists.add(self.own_ids(new))
+            self.best_lists.add(ids)
+            self.scores, self.gaps = np.append(self.scores, scores), np.append(self.gaps, gaps)
+
+    def encode(self, texts: list[str], n: int = 2) -> Iterator[tuple[np.ndarray, list[int], float, list[tuple]]]:
+        """Per text: its ids by the model's library, the best path's ids and score, and the next best ones.
+
+        The last is a list of (changes of the best path, how far the score is below it), best
+        first; with the best path it makes ``n``, or fewer if the text has no more. Words are kept for later texts.
+        """
+        if len(self.words) >= CACHED_WORDS or len(self.best_lists.ids) >= CACHED_IDS:
+            self._forget()
+        number = self.numbers.__getitem__
+        split = [np.fromiter(map(number, WORD.findall(" " + text) if text else ()), np.int64) for text in texts]
+        self._search_new()
+        for numbers in split:
+            ids, ends = self.best_lists.joined(numbers)
+            score = math.fsum(self.scores[numbers].tolist())
+            starts = [0, *ends.tolist()]
+            others = [([(starts[at], starts[at + 1], new) for at, new in sorted(changes)], lost) for lost, changes
+                      in self._combined(lambda at: self.words[numbers[at]], self.gaps[numbers], n)[1:]]
+            yield self.own_lists.joined(numbers)[0], ids.tolist(), score, others
+
+    @staticmethod
+    def changed(ids: list[int], changes: list[tuple[int, int, Sequence[int]]]) -> list[int]:
+        """The best path's ids with the places from start to end of each change replaced."""
+        ids = ids.copy()
+        for start, end, new in reversed(changes):
+            ids[start:end] = new
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; the space put before the first word is taken off again."""
@@ -243,13 +330,17 @@ def _model(df: DataFrame, path: str | None):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Per document its pieces: (doc_id, n_pieces, piece_ids, best_ids, score, margin, exact).
+def encoded(docs: DataFrame, model: str | None = None, n: int = 4) -> DataFrame:
+    """Per document its pieces: (doc_id, n_pieces, piece_ids, best_ids, score, margin, exact, next_best).
 
     ``piece_ids`` are the ids that the model's own library gives. ``best_ids`` is
     the segmentation with the best score; it differs where the model merges pieces
-    by rank. ``margin`` is how far the second best one scores below it, null if
-    there is none; ``exact`` says that decoding it gave the text back.
+    by rank. ``next_best`` holds the next best ones, best first: with the best one
+    ``n``, or as many as the text has. Each is its score and its changes, as it
+    differs from the best one in few words: ``piece_ids`` take the places from
+    ``start`` up to ``end`` in ``best_ids``. ``segmentations`` gives them in full. ``margin`` is how far
+    the second best one scores below the best, null if there is none; ``exact`` says
+    that decoding the best one gave the text back.
     The library reads the character U+2581 as a space.
     Null and empty texts have no pieces. Other columns are ignored.
     """
@@ -257,12 +348,16 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def rows(piece: list[dict]):
         lattice = _lattice(shared.value)
-        for r, (own, best, score, margin) in zip(piece, lattice.encode([r["text"] for r in piece])):
-            yield (r["doc_id"], len(own), own, best, score, None if margin == math.inf else margin,
-                   lattice.decode(best) == r["text"])
+        for r, (own, best, score, others) in zip(piece, lattice.encode([r["text"] for r in piece], max(n, 2))):
+            yield (r["doc_id"], len(own), own, np.array(best, np.int32), score, others[0][1] if others else None,
+                   lattice.decode(best) == r["text"],
+                   [{"score": score - lost, "changes": [dict(zip(("start", "end", "piece_ids"), c)) for c in changes]}
+                    for changes, lost in others[:n - 1]])
 
     return map_rows(id_and_text(docs), "doc_id long, n_pieces long, piece_ids array<int>, best_ids array<int>, "
-                    "score double, margin double, exact boolean", rows)
+                    "score double, margin double, exact boolean, "
+                    "next_best array<struct<score: double, changes: array<struct<start: int, end: int, "
+                    "piece_ids: array<int>>>>>", rows, TOGETHER)
 
 
 def segmentations(docs: DataFrame, n: int, model: str | None = None) -> DataFrame:
@@ -274,9 +369,9 @@ def segmentations(docs: DataFrame, n: int, model: str | None = None) -> DataFram
 
     def rows(piece: list[dict]):
         lattice = _lattice(shared.value)
-        for r in piece:
-            for rank, (ids, score) in enumerate(lattice.n_best(r["text"], n), 1):
-                yield r["doc_id"], rank, ids, score
+        for r, (_, best, score, others) in zip(piece, lattice.encode([r["text"] for r in piece], n)):
+            for rank, (changes, lost) in enumerate([([], 0.0), *others], 1):
+                yield r["doc_id"], rank, lattice.changed(best, changes), score - lost
 
     return map_rows(id_and_text(docs), "doc_id long, rank int, piece_ids array<int>, score double", rows)
 
