@@ -11,6 +11,7 @@ confirms is an example of personal data, one that no rule confirms is not.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -38,7 +39,7 @@ GENERATORS = {
 }
 KINDS = BASE_KINDS + list(GENERATORS)
 CONTEXT = 24              # characters looked at before a proposal
-PRECISION = 0.9           # share of confirmed held-out proposals that a threshold must reach
+PRECISION = 0.9           # share of confirmed proposals that a threshold must reach
 
 
 def _digits(match: Column) -> Column:
@@ -113,27 +114,32 @@ def fit_trees(found: DataFrame) -> tuple[GBTClassificationModel, dict[str, float
     """Boosted trees and a threshold per generator, from all proposals.
 
     Proposals that look the same are one row that weighs as many, so the rows to
-    learn from are few however many texts there are. A quarter, chosen by the hash
-    of a proposal's place, is held out; a generator's threshold is the lowest score
-    from which PRECISION of its held-out proposals are confirmed. None if the texts
-    hold no examples of both kinds.
+    learn from are few however many texts there are. The trees learn from all of
+    them. For the thresholds, each half, dealt by the hash of a proposal's place, is
+    scored by trees that learnt from the other half; a generator's threshold is the
+    lowest score from which PRECISION of its proposals are confirmed. None if not
+    both halves hold examples of both kinds.
     """
-    held_out = F.pmod(F.xxhash64("doc_id", "span.start", "span.kind"), F.lit(4)) == 0
-    look = ["held_out", "kind", "label", *FEATURES]
-    rows = (found.select(held_out.alias("held_out"), F.col("span.kind").alias("kind"),
+    half = F.pmod(F.xxhash64("doc_id", "span.start", "span.kind"), F.lit(2))
+    look = ["half", "kind", "label", *FEATURES]
+    rows = (found.select(half.alias("half"), F.col("span.kind").alias("kind"),
                          F.col("confirmed").cast("double").alias("label"), *FEATURES)
             .groupBy(*look).agg(F.count(F.lit(1)).cast("double").alias("weight")).sortWithinPartitions(*look))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    rows = rows.select("held_out", "kind", "label", "weight", "features").persist()
-    train, held = rows.where("not held_out"), rows.where("held_out")
+    rows = rows.select("half", "kind", "label", "weight", "features").persist()
     try:
-        if train.agg(F.countDistinct("label")).first()[0] < 2:
+        sizes = rows.groupBy("half", "label").count().collect()
+        if len(sizes) < 4:
             return None
-        model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, weightCol="weight").fit(train)
-        scored = model.transform(held).select(
-            "kind", F.round(vector_to_array("probability")[1], 2).alias("score"), "label", "weight")
+        # Spark looks for splits in a sample of the rows if they are more than the square of the bins.
+        bins = max(32, math.isqrt(sum(r["count"] for r in sizes)) + 1)
+        trees = GBTClassifier(maxIter=8, maxDepth=4, maxBins=bins, stepSize=0.3, seed=7, weightCol="weight")
+        scored = reduce(DataFrame.unionByName, (
+            trees.fit(rows.where(F.col("half") != h)).transform(rows.where(F.col("half") == h)) for h in (0, 1)))
+        scored = scored.select("kind", F.round(vector_to_array("probability")[1], 2).alias("score"), "label", "weight")
         steps = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("yes"),
                                                     F.sum("weight").alias("all")).collect()
+        model = trees.fit(rows)
     finally:
         rows.unpersist()
     thresholds = {}

@@ -23,3 +23,17 @@ def test_trees_and_thresholds_come_from_all_proposals(spark):
     found = _proposals(spark, 40_000)
     _, thresholds = pii.fit_trees(found)
     assert set(thresholds) == {"number", "mailbox"}
+
+
+def test_no_part_of_the_proposals_is_left_out_of_the_thresholds(spark):
+    place = F.xxhash64("doc_id", "span.start", "span.kind")
+    for quarter in (0, 3):
+        found = _proposals(spark, 4_000).where(F.pmod(place, F.lit(4)) != quarter)
+        _, thresholds = pii.fit_trees(found)
+        assert set(thresholds) == {"number", "mailbox"}
+
+
+def test_splits_are_looked_for_in_all_rows(spark):
+    found = _proposals(spark, 12_000).withColumn("length", F.col("doc_id").cast("double"))
+    model, _ = pii.fit_trees(found)
+    assert model.getOrDefault("maxBins") ** 2 >= 12_000
